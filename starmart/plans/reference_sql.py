@@ -52,10 +52,18 @@ SELECT cicid AS _cicid,
 FROM i94_arrivals
 """
 
-FACT = """
+_FACT_COLUMNS = (
+    "record_id arrival_year arrival_month country_birth_code country_residence_code admission_port arrival_date "
+    "transportation_mode state_code departure_date age visa_code count date_file_added visa_post arrival_flag "
+    "departure_flag match_flag birth_year allowed_stay_until gender airline admission_number flight_number visa_type"
+).split()
+# Ties on the version keep the greatest remaining row, column by column.
+_ROW_TIEBREAK = ", ".join(f'"{c}" DESC NULLS LAST' for c in _FACT_COLUMNS)
+
+FACT = f"""
 SELECT * EXCLUDE (_cicid, _rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY _cicid ORDER BY arrival_year DESC NULLS LAST,
-    arrival_month DESC NULLS LAST, date_file_added DESC NULLS LAST) AS _rn
+    arrival_month DESC NULLS LAST, date_file_added DESC NULLS LAST, {_ROW_TIEBREAK}) AS _rn
   FROM fact_rows WHERE _cicid IS NOT NULL) WHERE _rn = 1
 """
 
@@ -66,7 +74,10 @@ _DEMOGRAPHICS_COMPLETE = """male_population IS NOT NULL AND female_population IS
 DEMOGRAPHICS = f"""
 SELECT city, state_name AS state, median_age, male_population, female_population, total_population,
   number_of_veterans, foreign_born, average_household_size AS avg_household_size, state_code, race, "count"
-FROM (SELECT *, row_number() OVER (PARTITION BY city, state_name, state_code, race ORDER BY "count" DESC) AS _rn
+FROM (SELECT *, row_number() OVER (PARTITION BY city, state_name, state_code, race ORDER BY
+        median_age DESC NULLS LAST, male_population DESC NULLS LAST, female_population DESC NULLS LAST,
+        total_population DESC NULLS LAST, number_of_veterans DESC NULLS LAST, foreign_born DESC NULLS LAST,
+        average_household_size DESC NULLS LAST, "count" DESC NULLS LAST) AS _rn
       FROM city_demographics WHERE {_DEMOGRAPHICS_COMPLETE}) WHERE _rn = 1
 """
 
@@ -518,10 +529,10 @@ UNION ALL SELECT 'airport', count(*), count(*) > 0 FROM airports
 UNION ALL SELECT 'weather', count(*), count(*) > 0 FROM weather
 UNION ALL SELECT 'time', count(*), count(*) > 0 FROM (SELECT DISTINCT arrival_date FROM fact)""")
 
-REFRESH_ARRIVAL_MONTH = _q("""
+REFRESH_ARRIVAL_MONTH = _q(f"""
 SELECT * EXCLUDE (_cicid, _rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY arrival_year, arrival_month, _cicid
-    ORDER BY date_file_added DESC NULLS LAST) AS _rn
+    ORDER BY date_file_added DESC NULLS LAST, {_ROW_TIEBREAK}) AS _rn
   FROM fact_rows WHERE _cicid IS NOT NULL) WHERE _rn = 1""")
 
 RAW_ARRIVALS = _q("SELECT * FROM i94_arrivals")

@@ -16,11 +16,8 @@ from starmart.functions import columns as C
 from starmart.functions.columns import percent
 from starmart.plans.star import join_weather
 
-_ONE = F.lit(1)
-
-
 def _count(alias: str = "arrivals") -> Column:
-    return F.count(_ONE).alias(alias)
+    return F.count(F.lit(1)).alias(alias)
 
 
 def stay_days() -> Column:
@@ -188,7 +185,7 @@ def flight_loads(fact: DataFrame) -> DataFrame:
 def stay_length_by_visa(fact: DataFrame) -> DataFrame:
     """Records, departures and stay length (mean, least, greatest) per visa type."""
     return fact.select("visa_type", stay_days().alias("stay")).groupBy("visa_type").agg(
-        F.count(_ONE).alias("records"),
+        F.count(F.lit(1)).alias("records"),
         F.count("stay").alias("departed"),
         F.avg("stay").alias("avg_stay_days"),
         F.min("stay").alias("min_stay_days"),
@@ -219,7 +216,7 @@ def stay_length_histogram(fact: DataFrame) -> DataFrame:
     agg = (
         fact.where(stay.isNotNull())
         .groupBy("visa_code", stay_bucket(stay).alias("bucket"))
-        .agg(F.count(_ONE).alias("records"))
+        .agg(F.count(F.lit(1)).alias("records"))
     )
     return agg.withColumn("share_pct", _share_of(["visa_code"], "records"))
 
@@ -247,7 +244,7 @@ def age_profile_by_visa(fact: DataFrame) -> DataFrame:
     valid = F.col("age").isNotNull() & ~F.isnan("age")
     age = F.when(valid, F.col("age"))
     return fact.groupBy("visa_type").agg(
-        F.count(_ONE).alias("records"),
+        F.count(F.lit(1)).alias("records"),
         F.count_if(valid).alias("with_age"),
         F.avg(age).alias("avg_age"),
         F.min(age).alias("min_age"),
@@ -294,7 +291,7 @@ def late_records_by_file_month(fact: DataFrame) -> DataFrame:
     d = F.col("arrival_date")
     late = d < first
     return fact.groupBy("arrival_year", "arrival_month").agg(
-        F.count(_ONE).alias("records"),
+        F.count(F.lit(1)).alias("records"),
         F.count_if(d.isNull()).alias("no_date"),
         F.count_if(late).alias("late"),
         F.count_if(d > F.last_day(first)).alias("early"),
@@ -341,7 +338,7 @@ def approx_stay_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     """Median and 90th-percentile stay per visa type from a mergeable quantile sketch."""
     stay = stay_days()
     q = F.percentile_approx(stay, [0.5, 0.9], accuracy)
-    agg = fact.where(stay.isNotNull()).groupBy("visa_type").agg(F.count(_ONE).alias("departed"), q.alias("_q"))
+    agg = fact.where(stay.isNotNull()).groupBy("visa_type").agg(F.count(F.lit(1)).alias("departed"), q.alias("_q"))
     return agg.select(
         "visa_type",
         "departed",
@@ -353,7 +350,7 @@ def approx_stay_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
 def approx_distinct_admissions(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Rows and estimated distinct admission numbers per port and file month."""
     return fact.groupBy("admission_port", "arrival_year", "arrival_month").agg(
-        F.count(_ONE).alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("admission_number", rsd).alias("distinct_admissions"),
     )
 
@@ -368,7 +365,7 @@ def approx_top_residence_countries(fact: DataFrame, min_share: float = 0.01) ->
     agg = (
         fact.where(F.col("country_residence_code").isNotNull())
         .groupBy("country_residence_code")
-        .agg(F.count(_ONE).alias("est_arrivals"))
+        .agg(F.count(F.lit(1)).alias("est_arrivals"))
     )
     total = F.sum("est_arrivals").over(Window.partitionBy())
     return (

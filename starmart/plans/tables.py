@@ -7,6 +7,8 @@ de-duplication as an aggregation so a hot key is combined map-side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -112,16 +114,28 @@ def newest_versions(fact_rows: DataFrame, key: str = "record_id") -> DataFrame:
     return dedup_by_key(fact_rows, [key], order=[F.col(c) for c in VERSION_ORDER])
 
 
-def build_arrivals(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+def build_arrivals(raw: DataFrame, dedupe: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """Raw arrivals to the fact.
 
     With ``dedupe`` (the default) rows without an id are dropped and each id
     keeps its newest version. ``dedupe=False`` keeps one output row per raw row.
+
+    ``columns`` limits the result to the fact columns a consumer needs. The
+    version resolution then carries only those columns (plus the version
+    keys) through its shuffle, and the scan reads only the raw columns behind
+    them. Among versions that tie on file month and date-added text, the
+    survivor is the greatest row over the kept columns.
     """
+    cols = list(FACT_COLUMNS) if columns is None else list(columns)
     if not dedupe:
-        return arrival_rows(raw)
-    rows = arrival_rows(raw.where(F.col("cicid").isNotNull()), keep_source_key=True)
-    return newest_versions(rows, key="_cicid").select(*FACT_COLUMNS)
+        return arrival_rows(raw).select(*cols)
+    wanted = set(cols) | set(VERSION_ORDER)
+    keep = [c for c in FACT_COLUMNS if c in wanted]
+    exprs = dict(zip(FACT_COLUMNS, arrival_columns()))
+    rows = raw.where(F.col("cicid").isNotNull()).select(
+        F.col("cicid").alias("_cicid"), *[exprs[c] for c in keep]
+    )
+    return newest_versions(rows, key="_cicid").select(*cols)
 
 
 # ----------------------------------------------------------------------------

@@ -34,9 +34,13 @@ def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, ARRIVALS)
 
 
-def current_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arrivals fact with every record at its newest version."""
-    return T.build_arrivals(_arrivals(spark, data_dir))
+def current_fact(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The arrivals fact with every record at its newest version.
+
+    Naming the columns a report needs keeps the rest out of the scan and of
+    the version-resolving shuffle.
+    """
+    return T.build_arrivals(_arrivals(spark, data_dir), columns=columns or None)
 
 
 def _demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,120 +61,122 @@ def _weather(spark: SparkSession, data_dir: str, year: int = T.DEFAULT_WEATHER_Y
 
 
 def arrival_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.arrival_trends(current_fact(spark, data_dir))
+    return reports.arrival_trends(current_fact(spark, data_dir, "arrival_year", "arrival_month", "state_code", "visa_type", "arrival_date", "departure_date"))
 
 
 def arrivals_by_port_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.arrivals_by_port_month(current_fact(spark, data_dir))
+    return reports.arrivals_by_port_month(current_fact(spark, data_dir, "admission_port", "arrival_year", "arrival_month"))
 
 
 def top_ports(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return reports.top_ports(current_fact(spark, data_dir), k)
+    return reports.top_ports(current_fact(spark, data_dir, "admission_port"), k)
 
 
 def daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_arrivals(current_fact(spark, data_dir))
+    return reports.daily_arrivals(current_fact(spark, data_dir, "arrival_date"))
 
 
 def weekday_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.weekday_arrivals(current_fact(spark, data_dir))
+    return reports.weekday_arrivals(current_fact(spark, data_dir, "arrival_date"))
 
 
 def iso_week_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.iso_week_arrivals(current_fact(spark, data_dir))
+    return reports.iso_week_arrivals(current_fact(spark, data_dir, "arrival_date"))
 
 
 def monthly_growth_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_growth_by_state(current_fact(spark, data_dir))
+    return reports.monthly_growth_by_state(current_fact(spark, data_dir, "state_code", "arrival_year", "arrival_month"))
 
 
 def state_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.state_rank_by_month(current_fact(spark, data_dir))
+    return reports.state_rank_by_month(current_fact(spark, data_dir, "state_code", "arrival_year", "arrival_month"))
 
 
 def running_arrivals_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.running_arrivals_by_port(current_fact(spark, data_dir))
+    return reports.running_arrivals_by_port(current_fact(spark, data_dir, "admission_port", "arrival_date"))
 
 
 def port_visa_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.port_visa_cube(current_fact(spark, data_dir))
+    return reports.port_visa_cube(current_fact(spark, data_dir, "admission_port", "visa_type"))
 
 
 def filing_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.filing_lag_profile(current_fact(spark, data_dir))
+    return reports.filing_lag_profile(current_fact(spark, data_dir, "arrival_year", "arrival_month", "arrival_date", "date_file_added"))
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.calendar_gaps(current_fact(spark, data_dir))
+    return reports.calendar_gaps(current_fact(spark, data_dir, "arrival_date"))
 
 
 def flight_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.flight_loads(current_fact(spark, data_dir))
+    return reports.flight_loads(current_fact(spark, data_dir, "airline", "flight_number", "arrival_date", "admission_port"))
 
 
 def stay_length_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.stay_length_by_visa(current_fact(spark, data_dir))
+    return reports.stay_length_by_visa(current_fact(spark, data_dir, "visa_type", "arrival_date", "departure_date"))
 
 
 def stay_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.stay_length_histogram(current_fact(spark, data_dir))
+    return reports.stay_length_histogram(current_fact(spark, data_dir, "visa_code", "arrival_date", "departure_date"))
 
 
 def overstays_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.overstays_by_visa(current_fact(spark, data_dir))
+    return reports.overstays_by_visa(current_fact(spark, data_dir, "visa_type", "departure_date", "allowed_stay_until"))
 
 
 def residence_country_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.residence_country_mix(current_fact(spark, data_dir))
+    return reports.residence_country_mix(current_fact(spark, data_dir, "country_residence_code", "arrival_year", "arrival_month"))
 
 
 def age_profile_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.age_profile_by_visa(current_fact(spark, data_dir))
+    return reports.age_profile_by_visa(current_fact(spark, data_dir, "visa_type", "age"))
 
 
 def birth_decade_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.birth_decade_arrivals(current_fact(spark, data_dir))
+    return reports.birth_decade_arrivals(current_fact(spark, data_dir, "birth_year", "gender"))
 
 
 def gender_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.gender_mix_by_state(current_fact(spark, data_dir))
+    return reports.gender_mix_by_state(current_fact(spark, data_dir, "state_code", "gender"))
 
 
 def airline_share_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.airline_share_by_port(current_fact(spark, data_dir))
+    return reports.airline_share_by_port(current_fact(spark, data_dir, "admission_port", "airline"))
 
 
 def transport_mode_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.transport_mode_share(current_fact(spark, data_dir))
+    return reports.transport_mode_share(current_fact(spark, data_dir, "arrival_year", "arrival_month", "transportation_mode"))
 
 
 def late_records_by_file_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.late_records_by_file_month(current_fact(spark, data_dir))
+    return reports.late_records_by_file_month(current_fact(spark, data_dir, "arrival_year", "arrival_month", "arrival_date"))
 
 
 def country_birth_vs_residence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.country_birth_vs_residence(current_fact(spark, data_dir))
+    return reports.country_birth_vs_residence(current_fact(spark, data_dir, "country_birth_code", "country_residence_code"))
 
 
 def port_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.port_state_flows(current_fact(spark, data_dir))
+    return reports.port_state_flows(current_fact(spark, data_dir, "admission_port", "state_code"))
 
 
 def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_stay_quantiles(current_fact(spark, data_dir))
+    return reports.approx_stay_quantiles(current_fact(spark, data_dir, "visa_type", "arrival_date", "departure_date"))
 
 
 def approx_distinct_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_distinct_admissions(current_fact(spark, data_dir))
+    return reports.approx_distinct_admissions(current_fact(spark, data_dir, "admission_port", "arrival_year", "arrival_month", "admission_number"))
 
 
 def approx_top_residence_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_top_residence_countries(current_fact(spark, data_dir))
+    return reports.approx_top_residence_countries(current_fact(spark, data_dir, "country_residence_code"))
 
 
 def temperature_at_arrival_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.temperature_at_arrival_by_month(
-        current_fact(spark, data_dir), _demographics(spark, data_dir), _weather(spark, data_dir)
+        current_fact(spark, data_dir, "record_id", "state_code", "arrival_month"),
+        _demographics(spark, data_dir),
+        _weather(spark, data_dir),
     )
 
 
@@ -180,24 +186,29 @@ def temperature_at_arrival_by_month(spark: SparkSession, data_dir: str) -> DataF
 
 
 def join_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = current_fact(spark, data_dir)
+    fact = current_fact(spark, data_dir, "record_id", "arrival_date", "arrival_year", "arrival_month")
     return star.join_calendar(fact, T.build_calendar(fact.select("arrival_date")))
 
 
 def join_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.join_demographics(current_fact(spark, data_dir), _demographics(spark, data_dir))
+    fact = current_fact(spark, data_dir, "record_id", "state_code")
+    return star.join_demographics(fact, _demographics(spark, data_dir))
 
 
 def join_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.join_airports(current_fact(spark, data_dir), _airports(spark, data_dir))
+    fact = current_fact(spark, data_dir, "record_id", "state_code")
+    return star.join_airports(fact, _airports(spark, data_dir))
 
 
 def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.join_weather(current_fact(spark, data_dir), _demographics(spark, data_dir), _weather(spark, data_dir))
+    fact = current_fact(spark, data_dir, "record_id", "state_code", "arrival_month")
+    return star.join_weather(fact, _demographics(spark, data_dir), _weather(spark, data_dir))
 
 
 def enriched_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = current_fact(spark, data_dir)
+    fact = current_fact(
+        spark, data_dir, "record_id", "arrival_date", "arrival_year", "arrival_month", "state_code", "visa_type"
+    )
     return star.enriched_arrivals(
         fact,
         T.build_calendar(fact.select("arrival_date")),
@@ -209,7 +220,7 @@ def enriched_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.state_profile(
-        current_fact(spark, data_dir),
+        current_fact(spark, data_dir, "state_code"),
         _demographics(spark, data_dir),
         _airports(spark, data_dir),
         _weather(spark, data_dir),

@@ -1,10 +1,14 @@
 """Storing the star schema: write, read back, check; full loads and refreshes.
 
-A stored table is a Parquet folder partitioned on its spec's columns. Writes
-use a ``rebalance`` hint on the partition columns so adaptive execution sizes
-the output files (splitting a hot month, merging tiny cities) instead of every
-task writing a sliver of every partition. Reads use the declared schema, so
-partition columns come back typed and an empty table still has columns.
+A stored table is a Parquet folder partitioned on its spec's columns. The fact
+has few, large partitions (file months): its writes use a ``rebalance`` hint on
+the partition columns, so adaptive execution splits a hot month into
+right-sized files instead of one task writing it whole. The dimensions have
+many tiny partitions (cities, states, weeks): their writes hash-distribute the
+partition values over all shuffle partitions, so each folder gets one file and
+many folders are written in parallel rather than by one coalesced task. Reads
+use the declared schema, so partition columns come back typed and an empty
+table still has columns.
 """
 
 from __future__ import annotations
@@ -35,13 +39,14 @@ class TableSpec:
     folder: str
     partitions: tuple[str, ...]
     schema: StructType
+    many_small_partitions: bool = True
 
     @property
     def columns(self) -> tuple[str, ...]:
         return tuple(self.schema.fieldNames())
 
 
-IMMIGRATION = TableSpec("immigration", "immigration", T.FACT_PARTITIONS, T.FACT_SCHEMA)
+IMMIGRATION = TableSpec("immigration", "immigration", T.FACT_PARTITIONS, T.FACT_SCHEMA, False)
 DEMOGRAPHICS_TABLE = TableSpec("demographics", "demographics", T.DEMOGRAPHICS_PARTITIONS, T.DEMOGRAPHICS_TABLE_SCHEMA)
 AIRPORT_TABLE = TableSpec("airport", "airport", T.AIRPORT_PARTITIONS, T.AIRPORT_SCHEMA)
 WEATHER_TABLE = TableSpec("weather", "weather", T.WEATHER_PARTITIONS, T.WEATHER_SCHEMA)
@@ -57,6 +62,7 @@ def write_partitioned(
     path: str,
     partitions: tuple[str, ...] | list[str],
     replace: str = "all",
+    many_small_partitions: bool = False,
 ) -> None:
     """Write Parquet partitioned on ``partitions``.
 
@@ -65,9 +71,13 @@ def write_partitioned(
     keeps every other one (dynamic overwrite, set per write, not per session).
     """
     mode = {"all": "static", "partitions": "dynamic"}[replace]
+    if many_small_partitions:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        laid_out = df.repartition(n, *partitions)
+    else:
+        laid_out = df.hint("rebalance", *partitions)
     (
-        df.hint("rebalance", *partitions)
-        .write.mode("overwrite")
+        laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(*partitions)
         .parquet(path)
@@ -90,7 +100,7 @@ class LoadResult:
 def store_and_check(spark: SparkSession, df: DataFrame, root: str, spec: TableSpec) -> LoadResult:
     """Replace a table, read it back, and raise if the stored table is empty."""
     path = table_path(root, spec)
-    write_partitioned(df.select(*spec.columns), path, spec.partitions, replace="all")
+    write_partitioned(df.select(*spec.columns), path, spec.partitions, "all", spec.many_small_partitions)
     stored = read_table(spark, path, spec)
     check = require_passed(check_non_empty(stored, spec.name))
     return LoadResult(stored, check)

@@ -330,8 +330,8 @@ def temperature_at_arrival_by_month(fact: DataFrame, demographics: DataFrame, we
 
 # percentile_approx accuracy: rank error is at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ distinct-count sketch.
-DISTINCT_RSD = 0.02
+# log2 of the HyperLogLog sketch's bucket count (4096 buckets, about 1.6% error).
+HLL_LG_CONFIG_K = 12
 
 
 def approx_stay_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -347,11 +347,25 @@ def approx_stay_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
-def approx_distinct_admissions(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Rows and estimated distinct admission numbers per port and file month."""
-    return fact.groupBy("admission_port", "arrival_year", "arrival_month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("admission_number", rsd).alias("distinct_admissions"),
+def approx_distinct_admissions(fact: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
+    """Rows and estimated distinct admission numbers per port and file month.
+
+    Uses the mergeable HyperLogLog sketch of Apache DataSketches: each task
+    sends one sketch per group, never the admission numbers themselves. Small
+    groups stay in the sketch's exact list mode, so their counts are exact;
+    large ones have a relative standard error of about 1.6% (lgConfigK 12).
+    Numbers are hashed as their exact text form, so distinct doubles stay distinct.
+    """
+    sketch = F.hll_sketch_agg(F.col("admission_number").cast("string"), lg_config_k)
+    agg = fact.groupBy("admission_port", "arrival_year", "arrival_month").agg(
+        F.count(F.lit(1)).alias("rows"), sketch.alias("_hll")
+    )
+    return agg.select(
+        "admission_port",
+        "arrival_year",
+        "arrival_month",
+        "rows",
+        F.hll_sketch_estimate("_hll").alias("distinct_admissions"),
     )
 
 

@@ -187,7 +187,7 @@ def temperature_at_arrival_by_month(spark: SparkSession, data_dir: str) -> DataF
 
 def join_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = current_fact(spark, data_dir, "record_id", "arrival_date", "arrival_year", "arrival_month")
-    return star.join_calendar(fact, T.build_calendar(fact.select("arrival_date")))
+    return star.join_calendar(fact)
 
 
 def join_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +211,7 @@ def enriched_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return star.enriched_arrivals(
         fact,
-        T.build_calendar(fact.select("arrival_date")),
+        None,
         _demographics(spark, data_dir),
         _airports(spark, data_dir),
         _weather(spark, data_dir),

@@ -59,4 +59,4 @@ def test_weather_filters_reach_the_scan(spark, sf_small):
 def test_dimension_joins_are_broadcast(spark, sf_small):
     plan = _plan(R.enriched_arrivals(spark, sf_small))
     assert "SortMergeJoin" not in plan
-    assert plan.count("BroadcastHashJoin") >= 4
+    assert plan.count("BroadcastHashJoin") >= 3

@@ -107,3 +107,15 @@ def test_warehouse_report(spark, sf_small, workdir):
     assert demo.select("id").distinct().count() == demo.count()
     weather = W.read_table(spark, os.path.join(workdir, "weather"), W.WEATHER_TABLE)
     assert weather.select("id").distinct().count() == weather.count()
+
+
+def test_join_with_stored_calendar_equals_computed_parts(spark, sf_small, workdir):
+    from starmart.plans import star
+
+    raw = _raw(spark, sf_small)
+    fact = W.load_arrivals(spark, raw, workdir).table
+    calendar = W.load_calendar(spark, fact.select("arrival_date"), workdir, from_raw=False).table
+    joined = star.join_calendar(fact, calendar)
+    computed = star.join_calendar(fact)
+    assert joined.count() == fact.count()
+    assert joined.exceptAll(computed).count() == 0 and computed.exceptAll(joined).count() == 0

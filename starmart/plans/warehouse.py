@@ -180,13 +180,14 @@ def refresh_month(spark: SparkSession, raw: DataFrame, root: str, year: int, mon
     """Load or reload one file month, replacing only its partition.
 
     The month is cleaned alone (NULL ids dropped, one row per id within the
-    month). Other months' partitions are untouched. Returns the month's check.
+    month). Other months' partitions are untouched. The check counts the
+    refreshed partition only (the filter prunes every other one) and fails
+    if it is empty.
     """
     fact = T.build_arrivals(month_rows(raw, year, month))
     path = table_path(root, IMMIGRATION)
     write_partitioned(fact.select(*IMMIGRATION.columns), path, IMMIGRATION.partitions, replace="partitions")
-    stored = read_table(spark, path, IMMIGRATION)
-    return require_passed(check_non_empty(stored, IMMIGRATION.name))
+    return require_passed(check_non_empty(read_fact_month(spark, root, year, month), IMMIGRATION.name))
 
 
 def refresh_all_months(spark: SparkSession, raw: DataFrame, root: str) -> LoadResult:

@@ -106,17 +106,33 @@ def fit_arrivals(raw: DataFrame) -> DataFrame:
     return raw.where(quarantine_reason().isNull())
 
 
-def _distinct_versions(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows with a non-NULL id and how often each occurs.
+def repeated_ids(raw: DataFrame) -> DataFrame:
+    """(cicid, copies) of every non-NULL id on more than one raw row.
 
-    Grouping on all columns compares NULL with NULL and NaN with NaN as equal.
-    Exact repeats collapse map-side before the shuffle.
+    A narrow aggregation over one column, combined map-side, so the full rows
+    are never shuffled to find the few repeated ids.
     """
-    return raw.where(F.col("cicid").isNotNull()).groupBy(*[q(c) for c in raw.columns]).agg(
-        F.count(F.lit(1)).alias("_n")
+    return (
+        raw.where(F.col("cicid").isNotNull())
+        .groupBy("cicid")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
     )
 
 
+def _distinct_versions(raw: DataFrame) -> DataFrame:
+    """Distinct raw rows of repeated ids, and how often each occurs.
+
+    Only rows whose id repeats are kept (a semi join against the repeated ids,
+    broadcast when their number allows), so the grouping on all columns
+    shuffles a small share of the feed. Grouping compares NULL with NULL and
+    NaN with NaN as equal; exact repeats collapse map-side.
+    """
+    ids = broadcast_if_small(repeated_ids(raw).select("cicid"))
+    rows = raw.join(ids, "cicid", "left_semi")
+    return rows.groupBy(*[q(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def duplicate_arrival_records(raw: DataFrame) -> DataFrame:
     """Ids occurring more than once, with copies and distinct versions."""
     per_id = _distinct_versions(raw).groupBy("cicid").agg(

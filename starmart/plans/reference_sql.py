@@ -536,3 +536,13 @@ SELECT * EXCLUDE (_cicid, _rn) FROM (
   FROM fact_rows WHERE _cicid IS NOT NULL) WHERE _rn = 1""")
 
 RAW_ARRIVALS = _q("SELECT * FROM i94_arrivals")
+
+JOIN_COVERAGE = _q(f"""
+SELECT dimension, fact_rows, with_state, matched, {_pct('matched', 'fact_rows')} AS matched_pct FROM (
+  SELECT count(*) AS fact_rows, count(f.state_code) AS with_state, count(d.state_city_count) AS demographics,
+    count(a.airport_count) AS airport, count(t.state_avg_temp) AS weather
+  FROM fact f
+  LEFT JOIN state_demo d ON f.state_code = d.state_code
+  LEFT JOIN airport_counts a ON f.state_code = a.state_code
+  LEFT JOIN state_month_temp t ON f.state_code = t.state_code AND f.arrival_month = t.month)
+UNPIVOT (matched FOR dimension IN (demographics, airport, weather))""")

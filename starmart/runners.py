@@ -227,6 +227,15 @@ def state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.join_coverage(
+        current_fact(spark, data_dir, "state_code", "arrival_month"),
+        _demographics(spark, data_dir),
+        _airports(spark, data_dir),
+        _weather(spark, data_dir),
+    )
+
+
 def state_demographics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.state_demographics(_demographics(spark, data_dir))
 

@@ -43,6 +43,7 @@ CASES = {
     "airport_coordinate_failures": (R.airport_coordinate_failures, S.AIRPORT_COORDINATE_FAILURES),
     "weather_name_mismatches": (R.weather_name_mismatches, S.WEATHER_NAME_MISMATCHES),
     "airports_by_state_type": (R.airports_by_state_type, S.AIRPORTS_BY_STATE_TYPE),
+    "join_coverage": (R.join_coverage, S.JOIN_COVERAGE),
     "state_demographics_rollup": (R.state_demographics_rollup, S.STATE_DEMOGRAPHICS_ROLLUP),
     "city_race_shares": (R.city_race_shares, S.CITY_RACE_SHARES),
     "state_profile": (R.state_profile, S.STATE_PROFILE),
@@ -87,7 +88,7 @@ TIE_SENSITIVE = {
     "birth_decade_arrivals", "gender_mix_by_state", "airline_share_by_port", "daily_arrivals",
     "weekday_arrivals", "iso_week_arrivals", "filing_lag_profile", "calendar_gaps",
     "stay_length_by_visa", "stay_length_histogram", "residence_country_mix", "transport_mode_share",
-    "late_records_by_file_month", "country_birth_vs_residence", "join_calendar",
+    "late_records_by_file_month", "country_birth_vs_residence", "join_calendar", "join_coverage",
 }
 
 

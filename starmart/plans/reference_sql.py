@@ -546,3 +546,12 @@ SELECT dimension, fact_rows, with_state, matched, {_pct('matched', 'fact_rows')}
   LEFT JOIN airport_counts a ON f.state_code = a.state_code
   LEFT JOIN state_month_temp t ON f.state_code = t.state_code AND f.arrival_month = t.month)
 UNPIVOT (matched FOR dimension IN (demographics, airport, weather))""")
+
+# Stored dimensions without their open-valued ids.
+DEMOGRAPHICS_ROWS = _q("SELECT * FROM demographics")
+WEATHER_ROWS = _q("SELECT datetime, avg_temp, avg_temp_uncertainty, state, month FROM weather")
+CALENDAR_FROM_RAW = _q("""
+SELECT arrival_date, CAST(dayofmonth(arrival_date) AS INTEGER) AS arrival_day,
+  CAST(weekofyear(arrival_date) AS INTEGER) AS arrival_week, CAST(month(arrival_date) AS INTEGER) AS arrival_month,
+  CAST(year(arrival_date) AS INTEGER) AS arrival_year, CAST(dayofweek(arrival_date) + 1 AS INTEGER) AS arrival_weekday
+FROM (SELECT DISTINCT arrival_date FROM fact_rows)""")

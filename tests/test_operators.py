@@ -96,3 +96,28 @@ def test_describe_schema(spark):
     df = spark.createDataFrame([(1.0, "x")], "a double, b string")
     rows = profile.describe_schema(spark, {"t": df}).collect()
     assert [(r["position"], r["column_name"], r["data_type"]) for r in rows] == [(1, "a", "double"), (2, "b", "string")]
+
+
+def test_projection_operators(spark):
+    df = spark.createDataFrame([(1.9, -1.9, "x")], "a double, b double, `c d` string")
+    assert clean.select_columns(df, ["c d", "a"]).columns == ["c d", "a"]
+    assert clean.drop_columns(df, ["a", "missing"]).columns == ["b", "c d"]
+    out = clean.cast_integers(df, ["a", "b"]).first()
+    assert (out["a"], out["b"]) == (1, -1)
+    derived = clean.derive_columns(df, {"a": F.col("a") * 2, "e": F.lit(1)})
+    assert derived.columns == ["a", "b", "c d", "e"] and derived.first()["a"] == 3.8
+
+
+def test_filters_and_distinct(spark):
+    df = spark.createDataFrame([("US", 1), ("us", 2), (None, 3), ("US", 1)], "c string, v int")
+    assert clean.filter_equals(df, "c", "US").count() == 2
+    assert clean.filter_is_null(df, "c").count() == 1
+    assert clean.distinct_values(df, ["c"]).count() == 3
+    assert profile.null_key_count(df, "c") == 1 and profile.row_count(df) == 4
+
+
+def test_check_tables_stacks_reports(spark):
+    a = spark.createDataFrame([(1,)], "v int")
+    b = spark.createDataFrame([], "v int")
+    rows = {r["table_name"]: r["passed"] for r in quality.check_tables({"a": a, "b": b}).collect()}
+    assert rows == {"a": True, "b": False}

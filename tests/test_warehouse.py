@@ -119,3 +119,13 @@ def test_join_with_stored_calendar_equals_computed_parts(spark, sf_small, workdi
     computed = star.join_calendar(fact)
     assert joined.count() == fact.count()
     assert joined.exceptAll(computed).count() == 0 and computed.exceptAll(joined).count() == 0
+
+
+def test_uri_roots_work_like_paths(spark, sf_small, workdir):
+    from starmart.sources.feeds import DEMOGRAPHICS
+
+    raw = read_feed(spark, sf_small, DEMOGRAPHICS)
+    result = W.load_demographics(spark, raw, f"file://{workdir}/")
+    assert result.check.first()["passed"]
+    assert os.path.isdir(os.path.join(workdir, "demographics"))
+    assert result.table.count() == T.build_demographics(raw).count()

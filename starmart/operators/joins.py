@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension side, in rows, that is broadcast to every executor.
 # Roll-ups keyed by state, month or date stay far below it; past it the join
 # falls back to a shuffle join that adaptive execution can split on skew.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -22,12 +20,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
-
-def left_enrich(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: Sequence[str],
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Left join a dimension that is unique on ``on``; fact rows never multiply."""
-    return fact.join(broadcast_if_small(dim, max_rows), list(on), "left")

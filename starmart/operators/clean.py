@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -120,20 +120,16 @@ def dedup_by_key(
     """Keep one row per key; NULL keys group together.
 
     The survivor is the row with the greatest ``order`` tuple, then the greatest
-    remaining columns, so the choice does not depend on partitioning. This is an
-    aggregation, not a window: each map task collapses its share of a hot key
-    before the shuffle, so one huge key never lands whole in one task.
+    remaining columns (NULL lowest, NaN highest), so the choice does not depend
+    on partitioning. It is written as ``row_number() = 1`` over the key: Spark
+    plans this as a partial top-1 per key inside each map task, before the
+    shuffle, and a final top-1 after it, so a key holding a third of all rows
+    reaches the shuffle as at most one row per task.
     """
     rest = [c for c in df.columns if c not in keys]
-    order = list(order or [])
-    ranked = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-        *[q(c) for c in rest],
-    )
-    best = df.groupBy(*[q(k) for k in keys]).agg(F.max(ranked).alias("_best"))
-    return best.select(*[q(k) for k in keys], *[F.col("_best")[c].alias(c) for c in rest]).select(
-        *[q(c) for c in df.columns]
-    )
+    ranking = [o.desc_nulls_last() for o in (order or [])] + [q(c).desc_nulls_last() for c in rest]
+    w = Window.partitionBy(*[q(k) for k in keys]).orderBy(*ranking)
+    return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:

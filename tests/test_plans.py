@@ -60,3 +60,11 @@ def test_dimension_joins_are_broadcast(spark, sf_small):
     plan = _plan(R.enriched_arrivals(spark, sf_small))
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") >= 3
+
+
+def test_version_resolution_reduces_before_the_shuffle(spark, sf_small):
+    plan = _plan(R.arrival_trends(spark, sf_small))
+    tree = plan[: plan.index("\n\n")]
+    assert "WindowGroupLimit" in tree
+    details = plan[plan.index("\n\n"):]
+    assert "Partial" in details and "Final" in details

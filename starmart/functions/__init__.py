@@ -1,0 +1 @@
+"""Column expressions that decode raw feed values."""

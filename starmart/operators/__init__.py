@@ -1,0 +1 @@
+"""Generic DataFrame operators: cleaning, profiling, quality checks, joins."""

@@ -1,0 +1 @@
+"""The star schema: table builders, loads, merges, joins, reports and audits."""

@@ -1,0 +1 @@
+"""Readers for the raw feeds: Parquet, CSV and SAS extracts."""

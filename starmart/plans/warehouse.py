@@ -14,6 +14,7 @@ table still has columns.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,16 +141,24 @@ def load_calendar(spark: SparkSession, dates: DataFrame, root: str, from_raw: bo
 def load_warehouse(spark: SparkSession, feeds: Mapping[str, DataFrame], root: str) -> DataFrame:
     """All five tables under one root; the calendar comes from the stored fact.
 
+    The fact and the three dimension loads are independent, so they are
+    submitted together from driver threads and share the cluster instead of
+    queueing behind each other; the calendar follows once the fact is stored.
     Each load replaces its whole table, so a rerun after a stop gives the same
     tables. Returns one (table_name, row_count, passed) row per stored table.
     """
-    fact = load_arrivals(spark, feeds[ARRIVALS], root)
-    demo = load_demographics(spark, feeds[DEMOGRAPHICS], root)
-    airport = load_airports(spark, feeds[AIRPORTS], root)
-    weather = load_weather(spark, feeds[TEMPERATURES], root)
-    time = load_calendar(spark, fact.table.select("arrival_date"), root, from_raw=False)
-    report = fact.check
-    for part in (demo.check, airport.check, weather.check, time.check):
+    loads = {
+        "fact": lambda: load_arrivals(spark, feeds[ARRIVALS], root),
+        "demographics": lambda: load_demographics(spark, feeds[DEMOGRAPHICS], root),
+        "airport": lambda: load_airports(spark, feeds[AIRPORTS], root),
+        "weather": lambda: load_weather(spark, feeds[TEMPERATURES], root),
+    }
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        futures = {name: pool.submit(job) for name, job in loads.items()}
+        done = {name: f.result() for name, f in futures.items()}
+    time = load_calendar(spark, done["fact"].table.select("arrival_date"), root, from_raw=False)
+    report = done["fact"].check
+    for part in (done["demographics"].check, done["airport"].check, done["weather"].check, time.check):
         report = report.unionByName(part)
     return report
 

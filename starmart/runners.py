@@ -11,6 +11,8 @@ table as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from starmart.operators import profile as P
 from starmart.plans import audits, climate, reports, star
@@ -24,6 +26,7 @@ from starmart.sources.feeds import (
     ARRIVALS,
     DEMOGRAPHICS,
     TEMPERATURES,
+    feed_path,
     join_path,
     read_feed,
     read_feeds,
@@ -34,13 +37,53 @@ def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, ARRIVALS)
 
 
+# Stored current facts of this process: (application, feed folder, feed files) -> path.
+_STORED_FACTS: dict[tuple, str] = {}
+
+
+def _feed_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Count, total size, newest modification time and a path hash of the arrivals files.
+
+    One aggregate over the file listing (no file content is read), so a changed
+    or replaced feed gets a new stored fact.
+    """
+    files = spark.read.format("binaryFile").load(feed_path(data_dir, ARRIVALS)).select(
+        "path", "length", "modificationTime"
+    )
+    row = files.agg(
+        F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"), F.sum(F.xxhash64("path"))
+    ).first()
+    return tuple(row)
+
+
+def stored_current_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current fact, built once per feed and read back from storage afterwards.
+
+    The first call resolves record versions over the whole feed and stores the
+    fact (partitioned by file month) under the session's checkpoint folder;
+    later calls for the same, unchanged feed read the stored table, so each
+    report scans only its own columns and needs no version-resolving shuffle.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, _feed_signature(spark, data_dir))
+    path = _STORED_FACTS.get(key)
+    if path is not None:
+        try:
+            return W.read_table(spark, path, W.IMMIGRATION)
+        except AnalysisException:
+            _STORED_FACTS.pop(key, None)
+    path = scratch_dir(spark, "current-fact")
+    W.write_partitioned(T.build_arrivals(_arrivals(spark, data_dir)), path, T.FACT_PARTITIONS, replace="all")
+    _STORED_FACTS[key] = path
+    return W.read_table(spark, path, W.IMMIGRATION)
+
+
 def current_fact(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The arrivals fact with every record at its newest version.
+    """The arrivals fact with every record at its newest version (stored once per feed).
 
-    Naming the columns a report needs keeps the rest out of the scan and of
-    the version-resolving shuffle.
+    Naming the columns a report needs keeps the rest out of its scan.
     """
-    return T.build_arrivals(_arrivals(spark, data_dir), columns=columns or None)
+    fact = stored_current_fact(spark, data_dir)
+    return fact.select(*columns) if columns else fact
 
 
 def _demographics(spark: SparkSession, data_dir: str) -> DataFrame:

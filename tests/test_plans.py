@@ -43,14 +43,23 @@ def test_no_python_in_plans(spark, sf_small, job):
         assert marker not in plan
 
 
-def test_reports_read_only_needed_columns(spark, sf_small):
-    scan = _scan(_plan(R.arrival_trends(spark, sf_small)))
+def test_fact_build_reads_only_needed_columns(spark, sf_small):
+    raw = spark.read.parquet(f"{sf_small}/i94_arrivals.parquet")
+    cols = ["arrival_year", "arrival_month", "state_code", "visa_type", "arrival_date", "departure_date"]
+    scan = _scan(_plan(T.build_arrivals(raw, columns=cols)))
     for unused in ("occup", "gender", "airline", "admnum", "visapost", "fltno"):
         assert unused not in scan
     assert "PushedFilters: [IsNotNull(cicid)]" in scan
     assert "ReadSchema: struct<cicid:double,i94yr:double,i94mon:double,arrdate:double,i94addr:string" in scan
 
 
+def test_reports_read_only_needed_columns_of_the_stored_fact(spark, sf_small):
+    scan = _scan(_plan(R.arrival_trends(spark, sf_small)))
+    assert "ReadSchema: struct<arrival_date:date,state_code:string,departure_date:date,visa_type:string>" in scan
+    for unused in ("gender", "airline", "admission_number", "flight_number"):
+        assert unused not in scan
+
+
 def test_weather_filters_reach_the_scan(spark, sf_small):
     scan = _scan(_plan(T.build_weather(read_feed(spark, sf_small, TEMPERATURES))))
     assert "EqualTo(Country,United States)" in scan and "GreaterThanOrEqual(dt,2013)" in scan
@@ -63,7 +72,8 @@ def test_dimension_joins_are_broadcast(spark, sf_small):
 
 
 def test_version_resolution_reduces_before_the_shuffle(spark, sf_small):
-    plan = _plan(R.arrival_trends(spark, sf_small))
+    raw = spark.read.parquet(f"{sf_small}/i94_arrivals.parquet")
+    plan = _plan(T.build_arrivals(raw))
     tree = plan[: plan.index("\n\n")]
     assert "WindowGroupLimit" in tree
     details = plan[plan.index("\n\n"):]

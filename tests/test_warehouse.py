@@ -129,3 +129,19 @@ def test_uri_roots_work_like_paths(spark, sf_small, workdir):
     assert result.check.first()["passed"]
     assert os.path.isdir(os.path.join(workdir, "demographics"))
     assert result.table.count() == T.build_demographics(raw).count()
+
+
+def test_validate_and_load_splits_every_row(spark, sf_small, workdir):
+    from starmart.plans.audits import VALIDATION_RULES, fit_arrivals
+    from starmart.plans.validation import validate_and_load
+
+    raw = _raw(spark, sf_small)
+    result = validate_and_load(spark, raw, workdir)
+    report = result.report.first()
+    assert report["kept_rows"] + report["quarantined_rows"] == raw.count()
+    assert result.quarantine.count() == report["quarantined_rows"]
+    assert result.quarantine.columns == raw.columns + ["reason"]
+    assert {r[0] for r in result.quarantine.select("reason").distinct().collect()} <= set(VALIDATION_RULES)
+    assert result.fact.table.count() == T.build_arrivals(fit_arrivals(raw)).count()
+    bad_dates = result.quarantine.where("reason = 'departure_before_arrival'").collect()
+    assert all(r["depdate"] < r["arrdate"] for r in bad_dates)

@@ -38,3 +38,23 @@ def test_port_counts_stream_counts_every_row_once(spark, workdir):
     got = {(r[0], r[1], r[2]): r[3] for r in S.read_port_counts(spark, counts).collect()}
     expected = Counter((r["i94port"], 2016, int(r["i94mon"])) for r in first + second)
     assert got == dict(expected)
+
+
+def test_fact_stream_stopped_while_running_resumes(spark, workdir):
+    import time
+
+    landing = os.path.join(workdir, "landing")
+    fact, ckpt = os.path.join(workdir, "fact"), os.path.join(workdir, "ckpt")
+    glob = os.path.join(landing, "*")
+    for wave in range(4):
+        rows = [_base(cicid=float(wave * 10 + i), i94mon=float(1 + wave)) for i in range(10)]
+        rows.append(_base(cicid=float(wave * 10)))  # a repeated record id in every file
+        _land(spark, os.path.join(landing, str(wave)), rows)
+    q = S.start_fact_stream(spark, glob, fact, ckpt, available_now=False, interval="0 seconds", max_files_per_trigger=1)
+    deadline = time.time() + 60
+    while not q.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()
+    S.start_fact_stream(spark, glob, fact, ckpt, max_files_per_trigger=1).awaitTermination()
+    ids = [r[0] for r in S.read_streamed_fact(spark, fact).select("record_id").collect()]
+    assert sorted(ids) == list(range(40))

@@ -180,6 +180,20 @@ def file_months(raw: DataFrame) -> list[tuple[int, int]]:
     return [(r["y"], r["m"]) for r in rows]
 
 
+def stage_by_file_month(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """The raw arrivals written once, partitioned by file month, and read back.
+
+    Jobs that process one file month at a time then read only that month's
+    folder (partition pruning) instead of scanning the whole feed per month.
+    The copy lives in a new folder under the session's checkpoint folder.
+    """
+    from starmart.session import scratch_dir
+
+    path = scratch_dir(spark, "arrivals-by-file-month")
+    raw.hint("rebalance", "i94yr", "i94mon").write.partitionBy("i94yr", "i94mon").parquet(path)
+    return spark.read.schema(raw.schema).parquet(path).select(*raw.columns)
+
+
 def month_rows(raw: DataFrame, year: int, month: int) -> DataFrame:
     """Raw rows of one file month (pushed down to the scan as two equalities)."""
     return raw.where((F.col("i94yr") == float(year)) & (F.col("i94mon") == float(month)))
@@ -207,8 +221,9 @@ def refresh_all_months(spark: SparkSession, raw: DataFrame, root: str) -> LoadRe
     months = file_months(raw)
     if not months:
         raise EmptyTableError("no file month in the arrivals feed")
+    by_month = stage_by_file_month(spark, raw)
     for y, m in [*months, months[-1]]:
-        refresh_month(spark, raw, root, y, m)
+        refresh_month(spark, by_month, root, y, m)
     stored = read_table(spark, table_path(root, IMMIGRATION), IMMIGRATION)
     load_calendar(spark, stored.select("arrival_date"), root, from_raw=False)
     check = require_passed(check_non_empty(stored, IMMIGRATION.name))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import lines, quality, shards
+from starmart.llm import bpe, lines, packing, quality, shards
 from starmart.llm.storage import stored
 from starmart.sources.feeds import join_path
 
@@ -14,6 +16,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, "documents.parquet"))
 
 
+def byte_bpe_file() -> str:
+    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document and whether the rules keep it."""
     judged = quality.judge(quality.measure(documents(spark, data_dir)).drop("text"))
@@ -52,9 +59,28 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))
 
 
-def _crc(text: str):
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 2,048 tokens."""
+    pieces = packing.token_pieces(documents(spark, data_dir), byte_bpe_file())
+    plan = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return plan.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    encoded = bpe.add_ids(documents(spark, data_dir).select("doc_id", "text"), byte_bpe_file()).drop("text")
+    decoded = bpe.add_text(encoded, byte_bpe_file())
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
+    )
+
+
+def _crc(text: str) -> Column:
     return F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))
 
 
-def _sha256(text: str):
+def _sha256(text: str) -> Column:
     return F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256)

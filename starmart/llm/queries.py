@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, lines, packing, quality, shards
+from starmart.llm import bpe, lines, near_duplicates, packing, quality, shards
 from starmart.llm.storage import stored
 from starmart.sources.feeds import join_path
 
@@ -78,6 +78,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, and which document of it stays."""
+    return near_duplicates.group_near_duplicates(documents(spark, data_dir))
+
+
 def _crc(text: str) -> Column:
     return F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))
 

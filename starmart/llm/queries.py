@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, lines, near_duplicates, packing, quality, shards
+from starmart.llm import bpe, lines, near_duplicates, packing, passages, quality, shards
 from starmart.llm.storage import stored
 from starmart.sources.feeds import join_path
 
@@ -83,6 +83,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(documents(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages of earlier documents are cut."""
+    cut = passages.cut_repeated_passages(documents(spark, data_dir))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda a, x: a + x["end"] - x["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _crc(text: str) -> Column:
     return F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))
 

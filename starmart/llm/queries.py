@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, lines, near_duplicates, packing, passages, quality, shards
+from starmart.llm import bpe, lines, near_duplicates, packing, passages, private_data, quality, shards, vectors
 from starmart.llm.storage import stored
 from starmart.sources.feeds import join_path
 
@@ -96,6 +96,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate vectors of every vector, and how many it is linked to."""
+    return vectors.group_near_vectors(spark.read.parquet(join_path(data_dir, "embeddings.parquet")))
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans."""
+    found = private_data.find_private_data(documents(spark, data_dir))
+    return found.select(
+        "doc_id",
+        *(private_data.count_kind("base", kind).alias(f"n_{kind}") for kind in private_data.PATTERNS),
+        F.sha2(private_data.as_text("base").cast("binary"), 256).alias("base_sha256"),
+        private_data.as_text("found").alias("spans"),
+    )
+
+
 def _crc(text: str) -> Column:
     return F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))
 

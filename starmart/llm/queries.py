@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, lines, near_duplicates, packing, passages, private_data, quality, shards, vectors
+from starmart.llm import bpe, lines, near_duplicates, packing, passages, private_data, quality, shards, toxicity, vectors
 from starmart.llm.storage import stored
 from starmart.sources.feeds import join_path
 
@@ -112,6 +112,17 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt without a quarter of the labels."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(join_path(data_dir, "labels.parquet"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = toxicity.fit(docs, labels.where(~held_out)).score(docs)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
 def _crc(text: str) -> Column:
     return F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))
 

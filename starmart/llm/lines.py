@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starmart.llm.storage import discard, store, stored
 
@@ -83,7 +84,7 @@ class LineIndex:
         return reduce(DataFrame.union, [run for level in self.levels for run, _ in level])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
     def cut(text: str | None, dropped: np.ndarray | None) -> str | None:
         if text is None or dropped is None:

@@ -67,7 +67,7 @@ def lower_bound(counts: np.ndarray) -> int:
     t = np.arange(capacity // 2 + 1)
     large = number[-1] - number[capacity - t]
     medium = weight[capacity - t] - np.where(t > 0, weight[t - 1], 0)
-    return int(-(-(large * capacity + medium) // capacity).max())
+    return int((-(-(large * capacity + medium) // capacity)).max())
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

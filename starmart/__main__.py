@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "refresh":
         raw = read_feed(spark, args.feeds, ARRIVALS)
         warehouse.refresh_month(spark, raw, args.root, args.year, args.month).show(truncate=False)
+        warehouse.rebuild_calendar(spark, args.root)
     else:
         job = getattr(runners, args.name, None)
         if job is None or args.name.startswith("_"):

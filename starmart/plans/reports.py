@@ -66,6 +66,12 @@ def weekday_arrivals(fact: DataFrame) -> DataFrame:
     return agg.withColumn("share_pct", percent(F.col("arrivals"), F.sum("arrivals").over(Window.partitionBy())))
 
 
+def port_weekday_profile(fact: DataFrame) -> DataFrame:
+    """Arrivals per port of admission and weekday, and the weekday's share of the port's arrivals."""
+    agg = fact.groupBy("admission_port", C.date_weekday("arrival_date").alias("arrival_weekday")).agg(_count())
+    return agg.withColumn("share_pct", _share_of(["admission_port"]))
+
+
 def iso_week_arrivals(fact: DataFrame) -> DataFrame:
     """Arrivals per ISO week-numbering year and week, with the week's Monday."""
     d = F.col("arrival_date")
@@ -223,15 +229,24 @@ def stay_length_histogram(fact: DataFrame) -> DataFrame:
 
 def overstays_by_visa(fact: DataFrame) -> DataFrame:
     """How often departures fall after the admitted-until date, per visa type."""
+    return _overstays(fact, "visa_type")
+
+
+def _overstays(fact: DataFrame, *keys: str) -> DataFrame:
     until = C.mmddyyyy_to_date("allowed_stay_until")
     checked = F.col("departure_date").isNotNull() & until.isNotNull()
-    agg = fact.groupBy("visa_type").agg(
+    agg = fact.groupBy(*keys).agg(
         F.count_if(checked).alias("checked"),
         F.count_if(checked & (F.col("departure_date") > until)).alias("overstays"),
     )
     return agg.withColumn("overstay_pct", percent(F.col("overstays"), F.col("checked")))
 
 
+def overstays_by_residence_country(fact: DataFrame) -> DataFrame:
+    """How often departures fall after the admitted-until date, per country of residence and file month."""
+    return _overstays(fact, "country_residence_code", "arrival_year", "arrival_month")
+
+
 def residence_country_mix(fact: DataFrame) -> DataFrame:
     """Arrivals per country of residence and file month, with share and rank."""
     month = ["arrival_year", "arrival_month"]

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql.types import StructType
 
 from starmart.functions import columns as C
@@ -337,18 +338,20 @@ def clean_temperatures(raw: DataFrame) -> DataFrame:
 def build_weather(raw: DataFrame, year: int = DEFAULT_WEATHER_YEAR) -> DataFrame:
     """US readings of one year with both measures; each row gets its own id.
 
-    Repeated readings stay repeated, so the id cannot come from the row's
-    values; ``monotonically_increasing_id`` is unique without a shuffle. The
-    text pre-filter on ``dt`` lets Parquet statistics skip other years; the
+    Repeated readings stay repeated, so the id comes from the row's values and
+    its number among equal rows: loading the same feed again gives the same ids.
+    The text pre-filter on ``dt`` lets Parquet statistics skip other years; the
     exact date range is applied after parsing.
     """
+    values = ["datetime", "state", "avg_temp", "avg_temp_uncertainty"]
     prefiltered = raw.where((q("dt") >= F.lit(f"{year:04d}")) & (q("dt") < F.lit(f"{year + 1:04d}")))
     kept = keep_weather_year(clean_temperatures(prefiltered), year)
-    return kept.select(
+    copy = F.row_number().over(Window.partitionBy(*values).orderBy(*values))
+    return kept.withColumn("copy", copy).select(
         "datetime",
         "avg_temp",
         "avg_temp_uncertainty",
         "state",
-        F.monotonically_increasing_id().alias("id"),
+        C.stable_id(*values, "copy").alias("id"),
         C.date_month("datetime").alias("month"),
     )

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.quality import EmptyTableError, check_non_empty, require_passed
+from starmart.functions import columns as C
 from starmart.plans import tables as T
 from starmart.sources.feeds import (
     AIRPORTS,
@@ -98,8 +99,21 @@ class LoadResult:
     check: DataFrame
 
 
-def store_and_check(spark: SparkSession, df: DataFrame, root: str, spec: TableSpec) -> LoadResult:
-    """Replace a table, read it back, and raise if the stored table is empty."""
+def require_rows(source: DataFrame, name: str) -> None:
+    """Raise if a table would come out empty, before anything stored is touched."""
+    if source.isEmpty():
+        raise EmptyTableError(f"no rows to store in {name}; the stored table is left as it is")
+
+
+def store_and_check(
+    spark: SparkSession, df: DataFrame, root: str, spec: TableSpec, source: DataFrame | None = None
+) -> LoadResult:
+    """Replace a table, read it back, and raise if the stored table is empty.
+
+    An empty result raises before the write and leaves the stored table as it is. ``source``
+    has rows exactly if ``df`` has, and is cheaper to test (no shuffle).
+    """
+    require_rows(df if source is None else source, spec.name)
     path = table_path(root, spec)
     write_partitioned(df.select(*spec.columns), path, spec.partitions, "all", spec.many_small_partitions)
     stored = read_table(spark, path, spec)
@@ -107,6 +121,11 @@ def store_and_check(spark: SparkSession, df: DataFrame, root: str, spec: TableSp
     return LoadResult(stored, check)
 
 
+def with_record_id(raw: DataFrame) -> DataFrame:
+    """Raw arrivals that the cleaning keeps: those with a readable record id."""
+    return raw.where(C.to_int("cicid").isNotNull())
+
+
 # ----------------------------------------------------------------------------
 # One job per table
 # ----------------------------------------------------------------------------
@@ -114,7 +133,8 @@ def store_and_check(spark: SparkSession, df: DataFrame, root: str, spec: TableSp
 
 def load_arrivals(spark: SparkSession, raw: DataFrame, root: str, dedupe: bool = True) -> LoadResult:
     """Raw arrivals to the stored fact, partitioned by arrival year and month."""
-    return store_and_check(spark, T.build_arrivals(raw, dedupe=dedupe), root, IMMIGRATION)
+    source = with_record_id(raw) if dedupe else raw
+    return store_and_check(spark, T.build_arrivals(raw, dedupe=dedupe), root, IMMIGRATION, source)
 
 
 def load_demographics(spark: SparkSession, raw: DataFrame, root: str) -> LoadResult:
@@ -203,11 +223,13 @@ def refresh_month(spark: SparkSession, raw: DataFrame, root: str, year: int, mon
     """Load or reload one file month, replacing only its partition.
 
     The month is cleaned alone (NULL ids dropped, one row per id within the
-    month). Other months' partitions are untouched. The check counts the
-    refreshed partition only (the filter prunes every other one) and fails
-    if it is empty.
+    month). Other months' partitions are untouched. A month without records
+    raises before the write, so its stored rows stay. The check counts the
+    refreshed partition only (the filter prunes every other one).
     """
-    fact = T.build_arrivals(month_rows(raw, year, month))
+    rows = month_rows(raw, year, month)
+    require_rows(with_record_id(rows), f"{IMMIGRATION.name} for {year}-{month:02d}")
+    fact = T.build_arrivals(rows)
     path = table_path(root, IMMIGRATION)
     write_partitioned(fact.select(*IMMIGRATION.columns), path, IMMIGRATION.partitions, replace="partitions")
     return require_passed(check_non_empty(read_fact_month(spark, root, year, month), IMMIGRATION.name))
@@ -225,11 +247,17 @@ def refresh_all_months(spark: SparkSession, raw: DataFrame, root: str) -> LoadRe
     for y, m in [*months, months[-1]]:
         refresh_month(spark, by_month, root, y, m)
     stored = read_table(spark, table_path(root, IMMIGRATION), IMMIGRATION)
-    load_calendar(spark, stored.select("arrival_date"), root, from_raw=False)
+    rebuild_calendar(spark, root)
     check = require_passed(check_non_empty(stored, IMMIGRATION.name))
     return LoadResult(stored, check)
 
 
+def rebuild_calendar(spark: SparkSession, root: str) -> LoadResult:
+    """The calendar of all arrival dates in the stored fact."""
+    stored = read_table(spark, table_path(root, IMMIGRATION), IMMIGRATION)
+    return load_calendar(spark, stored.select("arrival_date"), root, from_raw=False)
+
+
 def read_fact_month(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
     """One month of the stored fact; the filter prunes every other partition."""
     stored = read_table(spark, table_path(root, IMMIGRATION), IMMIGRATION)

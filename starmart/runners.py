@@ -167,6 +167,15 @@ def overstays_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.overstays_by_visa(current_fact(spark, data_dir, "visa_type", "departure_date", "allowed_stay_until"))
 
 
+def overstays_by_residence_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("country_residence_code", "arrival_year", "arrival_month", "departure_date", "allowed_stay_until")
+    return reports.overstays_by_residence_country(current_fact(spark, data_dir, *columns))
+
+
+def port_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.port_weekday_profile(current_fact(spark, data_dir, "admission_port", "arrival_date"))
+
+
 def residence_country_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.residence_country_mix(current_fact(spark, data_dir, "country_residence_code", "arrival_year", "arrival_month"))
 
@@ -316,6 +325,11 @@ def sparse_columns(spark: SparkSession, data_dir: str, threshold: float = 80.0)
     return P.sparse_columns(missing_profile(spark, data_dir), threshold)
 
 
+def drop_sparse_arrival_columns(spark: SparkSession, data_dir: str, threshold: float = 80.0) -> DataFrame:
+    """The raw arrivals feed without the columns whose missing share exceeds the threshold."""
+    return P.drop_sparse_columns(_arrivals(spark, data_dir), threshold)
+
+
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     return P.preview_rows(_arrivals(spark, data_dir), n)
 

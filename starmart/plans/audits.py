@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
@@ -106,31 +106,20 @@ def fit_arrivals(raw: DataFrame) -> DataFrame:
     return raw.where(quarantine_reason().isNull())
 
 
-def repeated_ids(raw: DataFrame) -> DataFrame:
-    """(cicid, copies) of every non-NULL id on more than one raw row.
-
-    A narrow aggregation over one column, combined map-side, so the full rows
-    are never shuffled to find the few repeated ids.
-    """
-    return (
-        raw.where(F.col("cicid").isNotNull())
-        .groupBy("cicid")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+def _value_hash(column: str, seed: int = 0) -> Column:
+    """A hash of a value that tells NULL from every value."""
+    return F.xxhash64(F.lit(seed), q(column), q(column).isNull())
 
 
-def _distinct_versions(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows of repeated ids, and how often each occurs.
+def _distinct_versions(raw: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per record id and distinct raw row, with its copies in ``_n``.
 
-    Only rows whose id repeats are kept (a semi join against the repeated ids,
-    broadcast when their number allows), so the grouping on all columns
-    shuffles a small share of the feed. Grouping compares NULL with NULL and
-    NaN with NaN as equal; exact repeats collapse map-side.
+    Rows are told apart by a 128-bit hash of all columns, so the feed is read once, exact
+    repeats collapse in each task, and no full row is shuffled.
     """
-    ids = broadcast_if_small(repeated_ids(raw).select("cicid"))
-    rows = raw.join(ids, "cicid", "left_semi")
-    return rows.groupBy(*[q(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    whole = [F.xxhash64(F.lit(seed), *(x for c in raw.columns for x in (q(c), q(c).isNull()))) for seed in (1, 2)]
+    named = raw.where(q("cicid").isNotNull())
+    return named.groupBy("cicid", whole[0].alias("_row1"), whole[1].alias("_row2")).agg(F.count(F.lit(1)).alias("_n"), *aggregates)
 
 
 def duplicate_arrival_records(raw: DataFrame) -> DataFrame:
@@ -146,26 +135,14 @@ def duplicate_arrival_records(raw: DataFrame) -> DataFrame:
 def conflicting_arrival_versions(raw: DataFrame) -> DataFrame:
     """For ids with differing versions, the raw columns whose values disagree.
 
-    Over the distinct versions of an id, a column disagrees when its least and
-    greatest values differ, or when some versions are NULL and others are not.
-    Spark's ordering treats NaN as equal to NaN, matching the comparison rule.
+    Over the distinct versions of an id, a column disagrees when the least and the
+    greatest hash of its values differ. NULL is a value of its own; NaN equals NaN.
     """
     cols = [c for c in raw.columns if c != "cicid"]
-    versions = _distinct_versions(raw)
-    aggs = [F.count(F.lit(1)).alias("versions")]
-    for i, c in enumerate(cols):
-        aggs += [
-            F.min(q(c)).alias(f"_lo{i}"),
-            F.max(q(c)).alias(f"_hi{i}"),
-            F.count(q(c)).alias(f"_nn{i}"),
-        ]
-    per_id = versions.groupBy("cicid").agg(*aggs).where(F.col("versions") > 1)
-    flags = []
-    for i, c in enumerate(cols):
-        differs = (~F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}"))) | (
-            (F.col(f"_nn{i}") > 0) & (F.col(f"_nn{i}") < F.col("versions"))
-        )
-        flags.append(F.when(differs, F.lit(c)))
+    versions = _distinct_versions(raw, *(F.min(_value_hash(c)).alias(f"_{i}") for i, c in enumerate(cols)))
+    ends = [end(f"_{i}").alias(f"{name}{i}") for i in range(len(cols)) for end, name in ((F.min, "_lo"), (F.max, "_hi"))]
+    per_id = versions.groupBy("cicid").agg(F.count(F.lit(1)).alias("versions"), *ends).where(F.col("versions") > 1)
+    flags = [F.when(F.col(f"_lo{i}") != F.col(f"_hi{i}"), F.lit(c)) for i, c in enumerate(cols)]
     names = F.array_sort(F.filter(F.array(*flags), lambda x: x.isNotNull()))
     return per_id.select(C.to_int("cicid").alias("record_id"), "versions", names.alias("differing_columns"))
 

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ LENGTH = 50
 GRAM = 16
 REACH = LENGTH - GRAM  # bytes to either side of an anchor that a string with it can take
 SPAN = GRAM + 2 * REACH
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 NONE = np.empty(0, np.uint64)
 
 
@@ -194,7 +195,7 @@ def _list_surroundings(parts: int):
         docs, number = block.ids[owner[first]] if len(first) else first, np.arange(len(first), dtype=np.int64)
         gram = _names(np.ascontiguousarray(rows[:, REACH : REACH + GRAM]))
         return _entries(
-            [(p, texts.column("block")[0].as_py(), number[own].tobytes(), docs[own].tobytes(), rows[own].tobytes()) for p, own in _dealt(gram, parts)]
+            [(p, texts.column("block")[0].as_py(), number[own].tobytes(), docs[own].tobytes(), zstandard.compress(rows[own].tobytes())) for p, own in _dealt(gram, parts)]
         )
 
     return run
@@ -202,7 +203,8 @@ def _list_surroundings(parts: int):
 
 def _match_surroundings(table: pa.Table) -> pa.Table:
     """Tell each block which strings of its surroundings a smaller document holds."""
-    rows = _joined(table.column("rows"), np.uint8).reshape(-1, SPAN + 2)
+    parts = b"".join(zstandard.decompress(x.as_py()) for x in table.column("rows"))
+    rows = np.frombuffer(parts, np.uint8).reshape(-1, SPAN + 2)
     docs, numbers = _joined(table.column("docs"), np.int64), _joined(table.column("keys"), np.int64)
     # Equal surroundings are one entry, of the smallest document; the others' strings are all held earlier.
     _, first, which = np.unique(_names(rows), return_index=True, return_inverse=True)

@@ -10,8 +10,12 @@ not yet one group are compared with all members of other groups, and then leave
 The first turns join nearly all buckets into one group each, those of thousands of near
 copies included; where documents stay apart, more members leave in each turn until every
 pair of different groups has been compared. So no link that would join two groups is lost,
-whatever the size of a bucket. Each link is confirmed on the documents' full shingle sets.
-Equal sets are one document from the start.
+whatever the size of a bucket. Equal sets are one document from the start.
+
+Each link is confirmed on the documents' full shingle sets. Most pairs never get that far: a
+set's marks are 1,024 bits, each the parity of the shingles that fall on it, so two sets differ
+in at least as many shingles as their marks do in bits. A pair whose marks differ in more bits
+than a link allows is none, which the join sees before it makes a row.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -34,6 +38,9 @@ PLACES = 128
 #: With 32 bands of 4 places, a pair with a similarity of 0.75 shares no band once in 190,000 times.
 BANDS = 32
 RANK_BITS = np.uint64(56)
+#: 64-bit words of a set's marks.
+WORDS = 16
+MARKS = [f"mark_{k}" for k in range(WORDS)]
 #: Shingles whose signatures are made at once, which bounds a task's memory.
 CHUNK = 500_000
 
@@ -92,8 +99,14 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return key.astype(np.int64)
 
 
+def marks(found: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles on each of the bits."""
+    bits = np.bincount((found % np.uint64(64 * WORDS)).astype(np.int64), minlength=64 * WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def sketch(docs: DataFrame) -> DataFrame:
-    """One row (doc_id, n_shingles, s1, s2, bands) per document; s1 and s2 name its set.
+    """One row (doc_id, n_shingles, s1, s2, bands, marks) per document; s1 and s2 name its set.
 
     A document without shingles has NULL for its set and no bands.
     """
@@ -109,8 +122,9 @@ def sketch(docs: DataFrame) -> DataFrame:
                 pa.array([n[0] for n in names], pa.int64()),
                 pa.array([n[1] for n in names], pa.int64()),
                 pa.array([next(keys) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                pa.array([marks(s) for s in sets], pa.list_(pa.int64())),
             ],
-            ["doc_id", "n_shingles", "s1", "s2", "bands"],
+            ["doc_id", "n_shingles", "s1", "s2", "bands", "marks"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +140,7 @@ def sketch(docs: DataFrame) -> DataFrame:
             yield rows(ids, sets)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, s1 long, s2 long, bands array<long>"
+        run, "doc_id long, n_shingles long, s1 long, s2 long, bands array<long>, marks array<long>"
     )
 
 
@@ -164,7 +178,7 @@ def _next_turn(members: DataFrame, groups: DataFrame | None, leaving: int) -> Da
     if groups is not None:
         members = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
         own = F.coalesce("component", "doc_id")
-    members = members.select("bucket", "doc_id", "n_shingles", own.alias("of"))
+    members = members.select("bucket", "doc_id", "n_shingles", *MARKS, own.alias("of"))
     open_buckets = (
         members.groupBy("bucket", "of")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -178,10 +192,15 @@ def _next_turn(members: DataFrame, groups: DataFrame | None, leaving: int) -> Da
 
 
 def _pairs(turn: DataFrame, percent: int) -> DataFrame:
-    """Each leaving member with the members of other groups in its buckets, where sizes allow a link."""
-    one = turn.where("leaves").select("bucket", *(F.col(c).alias(f"_{c}") for c in ("doc_id", "n_shingles", "of")))
+    """Each leaving member with the members of other groups in its buckets, where sizes and marks allow a link.
+
+    With n shingles in both sets together, linked ones differ in n * (100 - percent) / (100 + percent) at most.
+    """
+    one = turn.where("leaves").select("bucket", *(F.col(c).alias(f"_{c}") for c in ("doc_id", "n_shingles", "of", *MARKS)))
     small, large = F.least("n_shingles", "_n_shingles"), F.greatest("n_shingles", "_n_shingles")
-    both = turn.join(one, "bucket").where(F.col("of") != F.col("_of")).where(100 * small >= percent * large)
+    apart = reduce(Column.__add__, (F.bit_count(F.col(m).bitwiseXOR(F.col(f"_{m}"))) for m in MARKS))
+    near = (100 * small >= percent * large) & ((100 + percent) * apart <= (100 - percent) * (small + large))
+    both = turn.join(one, "bucket").where((F.col("of") != F.col("_of")) & near)
     return both.select(F.least("doc_id", "_doc_id").alias("a"), F.greatest("doc_id", "_doc_id").alias("b")).distinct()
 
 
@@ -195,7 +214,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     sketches = stored(sketch(docs), "sketches")
     firsts = sketches.where("s1 is not null").groupBy("s1", "s2").agg(F.min("doc_id").alias("doc_id"))
-    buckets = sketches.join(firsts, ["s1", "s2", "doc_id"]).select(F.explode("bands").alias("bucket"), "doc_id", "n_shingles")
+    buckets = sketches.join(firsts, ["s1", "s2", "doc_id"]).select(
+        F.explode("bands").alias("bucket"), "doc_id", "n_shingles", *(F.col("marks")[k].alias(m) for k, m in enumerate(MARKS))
+    )
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = stored(buckets.join(shared, "bucket"), "buckets")
     texts = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")

@@ -1,20 +1,17 @@
 """Structured Streaming jobs over arrival files landing in a folder.
 
 Both jobs read the landing folder as a file stream with the declared raw
-schema and keep their progress (which files were read) and their state in a
-checkpoint folder, so a stopped job resumes where it left off:
-
-* ``start_fact_stream`` cleans each record as the batch load does and appends
-  it to the fact, partitioned by file month. ``dropDuplicates`` on the record
-  id keeps the ids already written in the state store, and the file sink's
-  commit log makes every batch's output appear exactly once, so no record is
-  written twice across restarts.
+schema and keep their progress (which files were read) in a checkpoint folder,
+so a stopped job resumes where it left off:
+
+* ``start_fact_stream`` cleans each batch as the batch load does, one row per
+  record id, and appends the records that the fact does not hold yet. The
+  stored fact itself tells which ids are known, so a replayed batch adds
+  nothing twice, and loads, merges and streams can share one fact (one writer
+  at a time).
 * ``start_port_count_stream`` keeps running row counts per port and file
   month in a streaming aggregate and rewrites the (small) stored counts table
   after each batch; a replayed batch rewrites the same counts.
-
-For large id sets, run the session with the RocksDB state store provider so
-de-duplication state lives on local disk rather than executor memory.
 """
 
 from __future__ import annotations
@@ -26,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.columns import to_int
 from starmart.plans import tables as T
 from starmart.plans import warehouse as W
+from starmart.plans.merge import stored_fact
 from starmart.sources.feeds import ARRIVALS_SCHEMA, table_schema
 
 PORT_COUNTS_SCHEMA = table_schema("admission_port string, arrival_year int, arrival_month int, rows bigint")
@@ -52,21 +50,31 @@ def start_fact_stream(
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append newly landed records to the fact, each record id once."""
+    """Append newly landed records to the fact at ``fact_path``, each record id once."""
     raw = arrival_file_stream(spark, landing_dir, max_files_per_trigger)
-    rows = T.arrival_rows(raw.where(F.col("cicid").isNotNull()), keep_source_key=True)
-    fresh = rows.dropDuplicates(["_cicid"]).select(*T.FACT_COLUMNS)
     writer = (
-        fresh.writeStream.format("parquet")
+        raw.writeStream.foreachBatch(lambda batch, batch_id: append_new_records(batch, fact_path))
         .outputMode("append")
-        .partitionBy(*T.FACT_PARTITIONS)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _trigger(writer, available_now, interval).start(fact_path)
+    return _trigger(writer, available_now, interval).start()
+
+
+def append_new_records(raw: DataFrame, fact_path: str) -> None:
+    """Append the raw arrivals whose ids the stored fact lacks, one row per id.
+
+    Only the ids of the stored fact are read. Its files stay as they are.
+    """
+    fresh = T.build_arrivals(raw)
+    stored = stored_fact(raw.sparkSession, fact_path)
+    if stored is not None:
+        known = stored.select(F.col("record_id").alias("known_id"))
+        fresh = fresh.join(known, F.col("record_id").eqNullSafe(F.col("known_id")), "left_anti")
+    fresh.hint("rebalance", *T.FACT_PARTITIONS).write.mode("append").partitionBy(*T.FACT_PARTITIONS).parquet(fact_path)
 
 
 def read_streamed_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The streamed fact as committed by the file sink, with declared types."""
+    """The fact that a stream appends to, with declared types."""
     return W.read_table(spark, fact_path, W.IMMIGRATION)
 
 

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+from starmart.plans import merge, warehouse
 from starmart.streaming import arrivals as S
 from tests.test_versions import _base, _raw_rows
 
@@ -58,3 +59,21 @@ def test_fact_stream_stopped_while_running_resumes(spark, workdir):
     S.start_fact_stream(spark, glob, fact, ckpt, max_files_per_trigger=1).awaitTermination()
     ids = [r[0] for r in S.read_streamed_fact(spark, fact).select("record_id").collect()]
     assert sorted(ids) == list(range(40))
+
+
+def test_loads_streams_and_merges_share_one_fact(spark, workdir):
+    month = lambda m, ids: [_base(cicid=float(i), i94mon=float(m)) for i in ids]
+    landing, ckpt = os.path.join(workdir, "landing"), os.path.join(workdir, "ckpt")
+    fact = warehouse.table_path(workdir, warehouse.IMMIGRATION)
+    loaded = [row for m in range(1, 7) for row in month(m, range(10 * m, 10 * m + 5))]
+    warehouse.load_arrivals(spark, _raw_rows(spark, loaded), workdir)
+    _land(spark, os.path.join(landing, "6"), month(6, range(60, 68)))  # five of them are stored
+    _land(spark, os.path.join(landing, "7"), month(7, [70, 71, 71, 10]))
+    S.start_fact_stream(spark, os.path.join(landing, "*"), fact, ckpt, max_files_per_trigger=1).awaitTermination()
+    merge.merge_arrivals(spark, _raw_rows(spark, month(8, [80, 81, 70])), fact)
+    S.append_new_records(_raw_rows(spark, month(7, [70, 71, 71, 10])), fact)  # as after a stop
+    rows = S.read_streamed_fact(spark, fact).select("record_id", "arrival_month").collect()
+    stored = {r[0]: r[1] for r in rows}
+    expected = {int(r["cicid"]): int(r["i94mon"]) for r in loaded} | {65: 6, 66: 6, 67: 6, 71: 7, 70: 8, 80: 8, 81: 8}
+    assert len(rows) == len(stored)
+    assert stored == expected

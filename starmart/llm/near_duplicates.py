@@ -176,7 +176,8 @@ def _next_turn(members: DataFrame, groups: DataFrame | None, leaving: int) -> Da
     """
     own = F.col("doc_id")
     if groups is not None:
-        members = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        # Stored, as the sums by bucket and the result both read it.
+        members = stored(members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left"), "members")
         own = F.coalesce("component", "doc_id")
     members = members.select("bucket", "doc_id", "n_shingles", *MARKS, own.alias("of"))
     open_buckets = (

@@ -2,7 +2,7 @@
 
 Each stage takes what the one before kept, stored as Parquet on the shared checkpoint
 folder, so a lost executor costs a stage at most. All stages but the last return documents
-with the columns they came with; the last returns the pieces of the packed sequences.
+with the columns they came with; the last returns the packed sequences with their tokens.
 
     from corpus_pipeline import run
     run(spark, "/data/tables").write.parquet("/data/packed")
@@ -45,8 +45,8 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token pieces and their places in sequences of 2,048 tokens."""
-    return packing.pack_pieces(packing.token_pieces(docs, byte_bpe_file()).drop("ids"))
+    """Sequences of up to 2,048 tokens that hold all documents."""
+    return packing.pack_documents(docs, byte_bpe_file())
 
 
 STAGES = [
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder; the packed pieces."""
+    """Apply all stages to the documents of a data folder; the packed sequences."""
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))

@@ -146,10 +146,29 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row (sequence_id, length, ids) per sequence, from packed pieces that carry their ids."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
+    """One row (sequence_id, length, ids, pieces) per sequence, from packed pieces that carry their ids.
+
+    ``pieces`` tells in order which document's tokens lie where.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"), F.sum("length").alias("length"))
-        .select("sequence_id", "length", F.aggregate("parts", F.lit(b""), lambda a, x: F.concat(a, x["ids"])).alias("ids"))
+        .select(
+            "sequence_id",
+            "length",
+            F.aggregate("parts", F.lit(b""), lambda a, x: F.concat(a, x["ids"])).alias("ids"),
+            F.transform("parts", lambda x: x.dropFields("ids")).alias("pieces"),
+        )
     )
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFrame:
+    """The documents' tokens in sequences of up to ``length``, as ``sequences`` gives them.
+
+    The plan is made without the ids, which are many times larger. They come back by a number
+    that each piece gets when it is stored, so documents may share an id or have none.
+    """
+    pieces = stored(token_pieces(docs, tokenizer, length).withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    plan = pack_pieces(pieces.select(F.col("row").alias("doc_id"), "piece", "length"), length)
+    return sequences(pieces.join(plan.select(F.col("doc_id").alias("row"), "sequence_id", "offset"), "row"))

@@ -2,11 +2,14 @@
 
 import os
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starmart.llm import bpe, packing
 from tests.llm.texts import documents, odd_texts
 
@@ -46,6 +49,23 @@ def test_packed_sequences_hold_every_token_once(spark, library):
     assert len(rows) <= -(-total // 64) + 2
 
 
+def test_pipeline_returns_the_tokens_of_every_document(spark, library, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(FILE))
+    texts = [t or "" for t in odd_texts()]
+    docs = documents(spark)
+    odd = docs.where("doc_id = 0").withColumn("doc_id", F.lit(None).cast("long"))
+    _, stage = corpus_pipeline.STAGES[-1]
+    rows = stage(spark, docs.union(docs.where("doc_id = 1")).union(odd), "").collect()
+    found = defaultdict(list)
+    for row in rows:
+        ids = np.frombuffer(row["ids"], "<u4").tolist()
+        assert len(ids) == row["length"] == sum(p["length"] for p in row["pieces"]) <= 2048
+        for p in row["pieces"]:
+            found[p["doc_id"]].append(ids[p["offset"] : p["offset"] + p["length"]])
+    expected = {n: [[*library.encode(t, add_special_tokens=False).ids, 0]] for n, t in enumerate(texts)}
+    assert found == expected | {1: expected[1] * 2, None: expected[0]}
+
+
 def test_bound_never_exceeds_a_packing():
     rng = random.Random(2)
     for _ in range(200):

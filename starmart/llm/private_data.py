@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern. They and long
 hexadecimal secrets are the seeds of a bootstrap: the two words before a seed are a lexical
-pattern, and tokens with digits that follow the same words are instances of it. In each
-round a pattern scores the share of its distinct instances that are known, an instance the
+pattern, and tokens with digits that follow the same words, such as AB-1234 or a phone number
+without its country, are instances of it. In each round a pattern scores the share of its distinct instances that are known, an instance the
 best of its patterns; patterns that score high enough reveal identifiers of unseen form.
 
 Everything is built-in functions. Texts are read once; the graph holds patterns and values,
@@ -28,9 +28,16 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "identifier"]
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-#: Tokens of letters and digits, with a digit, of 8 to 128 characters.
-TOKEN = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{8,128}+(?![A-Za-z0-9])"
-SECRET = "^[0-9a-fA-F]{32,}$"
+#: Tokens with a digit: short groups of digits, as in (415) 555-0199, or letters and digits with
+#: single separators inside. None begins inside another, so a long run is tried once.
+GROUP = "[0-9]{2,4}+(?![A-Za-z0-9])"
+TOKEN = (
+    r"(?<![A-Za-z0-9])(?<![A-Za-z0-9][._/-])(?:"
+    rf"{GROUP}(?:(?:\)\x20?|[\x20-]){GROUP}){{1,5}}+(?![._/-][A-Za-z0-9])"
+    r"|(?=(?:[A-Za-z]++[._/-]?)*+[0-9])[A-Za-z0-9]++(?:[._/-][A-Za-z0-9]++)*+)"
+)
+TOKEN_LENGTH = (4, 128)
+SECRET = "(?<![A-Za-z0-9])[0-9a-fA-F]{32,}+(?![A-Za-z0-9])"
 BEFORE = r"([^\s\"']+)\s+([^\s\"']+)\s*[\"'(<]*$"
 
 ROUNDS = 3
@@ -43,15 +50,17 @@ SPAN = "array<struct<start: int, end: int, value: string, before: string>>"
 def spans(text: Column, pattern: str) -> Column:
     """Matches of a pattern as (start, end, value, before), in code points, end exclusive.
 
-    ``before`` holds up to 60 characters between the last match and this one.
+    ``before`` holds up to 60 characters before the match.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(found.alias("value"), F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)).alias("gap"))
 
     def add(done: Column, x: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(x["gap"])
+        last = F.try_element_at(done, F.lit(-1))
+        start = F.coalesce(last["end"], F.lit(0)) + F.length(x["gap"])
         end = start + F.length(x["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(60)).alias("before"))
+        before = F.right(F.concat_ws("", last["before"], last["value"], x["gap"]), F.lit(60))
+        span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), before.alias("before"))
         return F.array_append(done, span)
 
     none = F.array().cast(SPAN)
@@ -80,28 +89,34 @@ def _marked(found: Column, kind: str) -> Column:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """One row (doc_id, base, tokens) per document: spans by pattern, and tokens with their context."""
+    """One row (doc_id, base, tokens) per document: spans by pattern, and these and tokens with their context."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    base = [_marked(_standing(spans(text, pattern), kind), kind) for kind, pattern in PATTERNS.items()]
-    found = docs.select("doc_id", F.array_sort(F.concat(*base)).alias("base"), spans(text, TOKEN).alias("tokens"))
+    found = docs.select("doc_id", *(_standing(spans(text, p), kind).alias(kind) for kind, p in PATTERNS.items()), spans(text, TOKEN).alias("tokens"))
+    base = F.array_sort(F.concat(*(_marked(F.col(kind), kind) for kind in PATTERNS)))
+    found = found.withColumn("base", base)
 
-    def token(s: Column) -> Column:
+    def instance(s: Column, seed: bool) -> Column:
         words = [F.regexp_extract(s["before"], BEFORE, n) for n in (1, 2)]
-        inside = F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
         return F.struct(
             s["start"].alias("start"),
             s["end"].alias("end"),
             s["value"].alias("value"),
             F.lower(F.concat_ws(" ", *words)).alias("pattern"),
-            inside.alias("inside"),
+            F.lit(seed).alias("seed"),
         )
 
-    return found.select("doc_id", "base", F.transform("tokens", token).alias("tokens"))
+    def stands_alone(s: Column) -> Column:
+        inside = F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        return F.length(s["value"]).between(*TOKEN_LENGTH) & ~inside
+
+    seeds = F.transform(F.concat(*PATTERNS), lambda s: instance(s, True))
+    others = F.transform(F.filter("tokens", stands_alone), lambda s: instance(s, False))
+    return found.select("doc_id", "base", F.concat(seeds, others).alias("tokens"))
 
 
 def trusted_patterns(tokens: DataFrame) -> DataFrame:
-    """Patterns (pattern, score) that reveal identifiers, from rows (pattern, value, inside)."""
-    seed = F.col("inside") | F.col("value").rlike(SECRET)
+    """Patterns (pattern, score) that reveal identifiers, from rows (pattern, value, seed)."""
+    seed = F.col("seed") | F.col("value").rlike(SECRET)
     graph = stored(
         tokens.where("pattern <> ' '").groupBy("pattern", "value").agg(F.max(seed.cast("double")).alias("known")), "patterns"
     )
@@ -128,7 +143,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     scanned = stored(scan(docs), "private-data")
     tokens = scanned.select("doc_id", F.inline("tokens"))
     more = (
-        tokens.where("not inside")
+        tokens.where("not seed")
         .join(trusted_patterns(tokens), "pattern", "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", F.lit(KINDS.index("identifier")).alias("kind"), "end")).alias("more"))

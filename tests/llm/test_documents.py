@@ -125,6 +125,21 @@ def test_private_data_is_found_and_masked(spark):
     assert masked[5] == texts[5] and masked[6] is None
 
 
+def test_words_before_known_data_reveal_other_forms(spark):
+    # Made-up numbers, addresses and codes.
+    texts = [f"on 2020 please call +1 (415) 555-{1000 + n} soon" for n in range(20)]
+    texts += [f"now write to user{n}@mail.example.com or wait" for n in range(20)]
+    hidden = ["4155550199", "415 555 0199", "415-555-0199", "123-45-6789", "AB-1234", "X9Y8"]
+    texts += [f"{words} {x} today" for words in ("please call", "write to") for x in hidden]
+    texts += [f"we read {x} today" for x in ("2019", "12 34", "7-12-2020", "B52-7", "1,000,000", "98765432")]
+    texts += ["please call (415) 555-0199 today", "please call nobody today"]
+    masked = {r["doc_id"]: r["text"] for r in private_data.mask_private_data(documents(spark, texts)).collect()}
+    assert masked[0] == "on 2020 please call <phone> soon"
+    assert [masked[n] for n in range(40, 52)] == ["please call <identifier> today"] * 6 + ["write to <identifier> today"] * 6
+    assert [masked[n] for n in range(52, 58)] == texts[52:58]
+    assert masked[58] == "please call (<identifier> today" and masked[59] == texts[59]
+
+
 def test_empty_tables(spark):
     docs = documents(spark).where("doc_id < 0")
     assert quality.keep_good(docs).isEmpty()

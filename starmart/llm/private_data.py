@@ -88,10 +88,13 @@ def _marked(found: Column, kind: str) -> Column:
     return F.transform(found, lambda s: F.struct(s["start"].alias("start"), order.alias("kind"), s["end"].alias("end")))
 
 
-def scan(docs: DataFrame) -> DataFrame:
-    """One row (doc_id, base, tokens) per document: spans by pattern, and these and tokens with their context."""
+def scan(docs: DataFrame, carried: list[str]) -> DataFrame:
+    """One row (doc, base, tokens) per document: spans by pattern, and these and tokens with their context.
+
+    ``doc`` holds the carried columns.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.select("doc_id", *(_standing(spans(text, p), kind).alias(kind) for kind, p in PATTERNS.items()), spans(text, TOKEN).alias("tokens"))
+    found = docs.select(F.struct(*carried).alias("doc"), *(_standing(spans(text, p), kind).alias(kind) for kind, p in PATTERNS.items()), spans(text, TOKEN).alias("tokens"))
     base = F.array_sort(F.concat(*(_marked(F.col(kind), kind) for kind in PATTERNS)))
     found = found.withColumn("base", base)
 
@@ -111,7 +114,7 @@ def scan(docs: DataFrame) -> DataFrame:
 
     seeds = F.transform(F.concat(*PATTERNS), lambda s: instance(s, True))
     others = F.transform(F.filter("tokens", stands_alone), lambda s: instance(s, False))
-    return found.select("doc_id", "base", F.concat(seeds, others).alias("tokens"))
+    return found.select("doc", "base", F.concat(seeds, others).alias("tokens"))
 
 
 def trusted_patterns(tokens: DataFrame) -> DataFrame:
@@ -134,22 +137,31 @@ def trusted_patterns(tokens: DataFrame) -> DataFrame:
         )
 
 
-def find_private_data(docs: DataFrame) -> DataFrame:
-    """One row (doc_id, base, found) per document, spans as (start, kind, end) in order.
+def _find(docs: DataFrame, carried: list[str]) -> DataFrame:
+    """One row (doc, base, found) per document.
 
-    ``kind`` is a place in ``KINDS``. ``base`` has the spans by pattern and ``found`` these
-    and the identifiers found by context. A NULL text has none.
+    Rows are told apart by a number they get when they are stored, not by their ids: these
+    may be NULL or repeated.
     """
-    scanned = stored(scan(docs), "private-data")
-    tokens = scanned.select("doc_id", F.inline("tokens"))
+    scanned = stored(scan(docs, carried).withColumn("row", F.monotonically_increasing_id()), "private-data")
+    tokens = scanned.select("row", F.inline("tokens"))
     more = (
         tokens.where("not seed")
         .join(trusted_patterns(tokens), "pattern", "left_semi")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.collect_list(F.struct("start", F.lit(KINDS.index("identifier")).alias("kind"), "end")).alias("more"))
     )
     every = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast("array<struct<start: int, kind: int, end: int>>"))))
-    return scanned.join(more, "doc_id", "left").select("doc_id", "base", every.alias("found"))
+    return scanned.drop("tokens").join(more, "row", "left").select("doc", "base", every.alias("found"))
+
+
+def find_private_data(docs: DataFrame) -> DataFrame:
+    """One row (doc_id, base, found) per document, spans as (start, kind, end) in order.
+
+    ``kind`` is a place in ``KINDS``. ``base`` has the spans by pattern and ``found`` these
+    and the identifiers found by context. A NULL text has none.
+    """
+    return _find(docs, ["doc_id"]).select("doc.doc_id", "base", "found")
 
 
 def as_text(found: str) -> Column:
@@ -169,7 +181,7 @@ def mask_private_data(docs: DataFrame) -> DataFrame:
     Overlapping spans are replaced as one, named by the first. A NULL text stays NULL.
     """
     names = F.array(*(F.lit(f"<{k}>") for k in KINDS))
-    text = F.col("text")
+    text = F.col("doc")["text"]
 
     def add(done: Column, s: Column) -> Column:
         gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
@@ -178,7 +190,7 @@ def mask_private_data(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     masked = F.aggregate(
-        "_found", start, add, lambda x: F.concat(F.array_join(x["parts"], ""), F.substring(text, x["at"] + 1, F.length(text)))
+        "found", start, add, lambda x: F.concat(F.array_join(x["parts"], ""), F.substring(text, x["at"] + 1, F.length(text)))
     )
-    found = find_private_data(docs).where("size(found) > 0").select(F.col("doc_id").alias("_id"), F.col("found").alias("_found"))
-    return docs.join(found, F.col("doc_id") == F.col("_id"), "left").withColumn("text", F.coalesce(masked, text)).select(docs.columns)
+    new = F.when(F.size("found") > 0, masked).otherwise(text)
+    return _find(docs, docs.columns).select(*(new.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

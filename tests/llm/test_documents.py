@@ -140,6 +140,13 @@ def test_words_before_known_data_reveal_other_forms(spark):
     assert masked[58] == "please call (<identifier> today" and masked[59] == texts[59]
 
 
+def test_rows_without_or_with_equal_ids_are_masked_once(spark):
+    # Made-up addresses.
+    rows = [(None, "mail a@b.example.org"), (None, "b"), (7, "at 10.0.0.1"), (7, "at 10.0.0.1"), (7, "é c@d.example.org")]
+    masked = private_data.mask_private_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, masked.collect())) == {(None, "mail <email>"): 1, (None, "b"): 1, (7, "at <ip>"): 2, (7, "é <email>"): 1}
+
+
 def test_empty_tables(spark):
     docs = documents(spark).where("doc_id < 0")
     assert quality.keep_good(docs).isEmpty()

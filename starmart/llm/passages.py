@@ -1,19 +1,15 @@
 """Cutting passages that an earlier document already holds, to the byte.
 
 A byte goes when a string of ``LENGTH`` bytes that covers it also starts in a document
-with a smaller id. Sorting every suffix of a large corpus would move each text fifty times
-over, so the suffixes that can matter are found first. In every string of 50 bytes the
-16-byte gram with the smallest hash is an anchor: equal strings have equal anchors in equal
-places. Only anchors that two documents share keep their surroundings, of at most 84 bytes,
-and only those are put in suffix order.
-
-There, strings that agree in 50 bytes or more are neighbours. Following previous and next
-smaller positions from an entry leads to the smallest document of its run, so the longest
-previous factor reaches 50 bytes exactly if that document is smaller than its own.
-
-Texts lie in blocks of bounded size. A block names each anchor and each surrounding once, so
-a passage in a third of all documents costs one entry for each block. All steps are one job
-that shuffles the texts once.
+with a smaller id. Comparing every string of a large corpus would move each text many times
+over, so the strings that can matter are found first. In every string of 50 bytes the
+16-byte gram with the smallest hash is its anchor: equal strings have equal anchors. Only
+strings whose anchor two documents share are compared, by a 64-bit hash of their bytes.
+
+Texts lie in blocks of bounded size. A block names each anchor and each string once, with its
+smallest document, and strings are dealt by their own hash. So a passage in a third of all
+documents costs one entry of 16 bytes for each block and string, and what differs around it
+spreads over all tasks. All steps are one job that shuffles the texts once.
 """
 
 from __future__ import annotations
@@ -22,14 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 50
 GRAM = 16
-REACH = LENGTH - GRAM  # bytes to either side of an anchor that a string with it can take
-SPAN = GRAM + 2 * REACH
+REACH = LENGTH - GRAM  # places in a string where its anchor can start, less one
 BLOCK_BYTES = 4_000_000
 NONE = np.empty(0, np.uint64)
 
@@ -49,16 +44,12 @@ def _sliding(x: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
 
 
 def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the anchors of a text, and their hashes."""
+    """For each string of a text the hash of its anchor, and the hashes of all grams."""
     if len(raw) < LENGTH:
-        return np.empty(0, np.int64), NONE
+        return NONE, NONE
     words = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))
     hashes = _mixed(_mixed(words[: len(raw) - GRAM + 1]) + words[8:])
-    least = _sliding(hashes, REACH + 1, np.minimum)
-    # A gram is an anchor if it is the smallest of some string: of the one whose smallest is largest.
-    edge = np.zeros(REACH, np.uint64)
-    at = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), REACH + 1, np.maximum) == hashes)
-    return at, hashes[at]
+    return _sliding(hashes, REACH + 1, np.minimum), hashes
 
 
 class Block:
@@ -69,76 +60,34 @@ class Block:
         self.ids = table.column("doc_id").to_numpy().astype(np.int64)
         self.texts = [t.as_py() or b"" for t in table.column("raw")]
 
-    def all_anchors(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for n, raw in enumerate(self.texts):
-            yield n, *anchors(raw)
-
     def hashes(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct anchors of the block, and whether two of its texts share each."""
-        each = [np.unique(h) for _, _, h in self.all_anchors()]
+        each = [np.unique(anchors(raw)[0]) for raw in self.texts]
         found, counts = np.unique(np.concatenate(each or [NONE]), return_counts=True)
         return found, counts > 1
 
-    def surroundings(self, shared: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each shared anchor its text and place; distinct surroundings, and which one it has.
+    def strings(self, shared: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Text and start of each string with a shared anchor; distinct strings' hashes, where each is first, and which one it is.
 
-        A surrounding is the anchor's bytes and up to ``REACH`` on either side, then how
-        many there are before and after. The first text with each comes first.
+        Texts are in order of their ids, so the first has the smallest.
         """
-        owner, place, parts = [], [], []
-        for n, at, hashes in self.all_anchors():
-            if len(at) and len(shared):
-                at = at[shared[np.minimum(np.searchsorted(shared, hashes), len(shared) - 1)] == hashes]
-            if not len(at) or not len(shared):
+        owner, start, names = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [NONE]
+        for n, raw in enumerate(self.texts if len(shared) else []):
+            least, grams = anchors(raw)
+            if not len(least):
                 continue
-            size = len(self.texts[n])
-            padded = np.frombuffer(b"\0" * REACH + self.texts[n] + b"\0" * REACH, np.uint8)
-            part = np.empty((len(at), SPAN + 2), np.uint8)
-            part[:, :SPAN] = np.lib.stride_tricks.sliding_window_view(padded, SPAN)[at]
-            part[:, SPAN] = np.minimum(at, REACH)
-            part[:, SPAN + 1] = np.minimum(size - GRAM - at, REACH)
+            # Neighbouring strings mostly have one anchor, which is looked up once.
+            runs = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+            known = shared[np.minimum(np.searchsorted(shared, least[runs]), len(shared) - 1)] == least[runs]
+            at = np.flatnonzero(np.repeat(known, np.diff(np.append(runs, len(least)))))
+            name = grams[at]
+            for step in (GRAM, 2 * GRAM, REACH):
+                name = _mixed(name + grams[at + step]) + grams[at + step]
             owner.append(np.full(len(at), n))
-            place.append(at)
-            parts.append(part)
-        if not parts:
-            empty = np.empty(0, np.int64)
-            return empty, empty, np.empty((0, SPAN + 2), np.uint8), empty, empty
-        rows = np.concatenate(parts)
-        names = _names(rows)
-        _, first, which = np.unique(names, return_index=True, return_inverse=True)
-        return np.concatenate(owner), np.concatenate(place), rows[first], first, which
-
-
-def _names(rows: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row of bytes."""
-    wide = np.zeros((len(rows), -(-rows.shape[1] // 8) * 8), np.uint8)
-    wide[:, : rows.shape[1]] = rows
-    name = np.zeros(len(rows), np.uint64)
-    for word in wide.view(np.uint64).T:
-        name = _mixed(name + word) + word
-    return _mixed(name)
-
-
-def held_earlier(rows: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """For each surrounding, a bit for each string in it that a smaller document also holds.
-
-    Bit ``o`` stands for the string that starts ``o`` bytes into the surrounding.
-    """
-    number = REACH + 1
-    offset = np.arange(number)
-    inside = (offset >= REACH - rows[:, SPAN : SPAN + 1]) & (offset <= rows[:, SPAN + 1 :].astype(int))
-    strings = np.lib.stride_tricks.sliding_window_view(rows[:, :SPAN], LENGTH, axis=1)[inside]
-    strings = np.ascontiguousarray(strings).view(f"S{LENGTH}")[:, 0]
-    owner = np.repeat(docs, inside.sum(axis=1))
-    found = np.zeros(inside.shape, bool)
-    if len(strings):
-        order = np.argsort(strings, kind="stable")
-        begins = np.flatnonzero(np.append(True, strings[order[1:]] != strings[order[:-1]]))
-        smallest = np.minimum.reduceat(owner[order], begins)
-        earlier = np.empty(len(order), bool)
-        earlier[order] = np.repeat(smallest, np.diff(np.append(begins, len(order)))) < owner[order]
-        found[inside] = earlier
-    return (found.astype(np.uint64) << offset.astype(np.uint64)).sum(axis=1, dtype=np.uint64)
+            start.append(at)
+            names.append(_mixed(name))
+        distinct, first, which = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
+        return np.concatenate(owner), np.concatenate(start), distinct, first, which
 
 
 def _dealt(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -154,20 +103,20 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_py() for x in column), kind)
 
 
-ENTRY = "part long, block long, keys binary, docs binary, rows binary"
+ENTRY = "part long, block long, keys binary, docs binary"
 
 
 def _entries(rows: list[tuple]) -> pa.Table:
-    kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
-    names = ("part", "block", "keys", "docs", "rows")
-    return pa.table([pa.array(v, k) for v, k in zip(zip(*rows) if rows else [()] * 5, kinds)], names=names)
+    kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+    names = ("part", "block", "keys", "docs")
+    return pa.table([pa.array(v, k) for v, k in zip(zip(*rows) if rows else [()] * 4, kinds)], names=names)
 
 
 def _list_anchors(parts: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         hashes, twice = Block(table).hashes()
         block = key[0].as_py()
-        return _entries([(p, block, hashes[own].tobytes(), twice[own].tobytes(), None) for p, own in _dealt(hashes, parts)])
+        return _entries([(p, block, hashes[own].tobytes(), twice[own].tobytes()) for p, own in _dealt(hashes, parts)])
 
     return run
 
@@ -182,64 +131,58 @@ def _share_anchors(table: pa.Table) -> pa.Table:
     rows = []
     for block, a, b in zip(table.column("block").to_pylist(), starts[:-1], starts[1:]):
         if shared[a:b].any():
-            rows.append((0, block, hashes[a:b][shared[a:b]].tobytes(), None, None))
+            rows.append((0, block, hashes[a:b][shared[a:b]].tobytes(), None))
     return _entries(rows)
 
 
-def _list_surroundings(parts: int):
+def _list_strings(parts: int):
     def run(key: tuple, texts: pa.Table, shared: pa.Table) -> pa.Table:
         if not texts.num_rows or not shared.num_rows:
             return _entries([])
         block = Block(texts)
-        owner, _, rows, first, _ = block.surroundings(np.sort(_joined(shared.column("keys"), np.uint64)))
-        docs, number = block.ids[owner[first]] if len(first) else first, np.arange(len(first), dtype=np.int64)
-        gram = _names(np.ascontiguousarray(rows[:, REACH : REACH + GRAM]))
-        return _entries(
-            [(p, texts.column("block")[0].as_py(), number[own].tobytes(), docs[own].tobytes(), zstandard.compress(rows[own].tobytes())) for p, own in _dealt(gram, parts)]
-        )
+        owner, _, names, first, _ = block.strings(np.sort(_joined(shared.column("keys"), np.uint64)))
+        docs, number = block.ids[owner[first]], texts.column("block")[0].as_py()
+        return _entries([(p, number, names[own].tobytes(), docs[own].tobytes()) for p, own in _dealt(names, parts)])
 
     return run
 
 
-def _match_surroundings(table: pa.Table) -> pa.Table:
-    """Tell each block which strings of its surroundings a smaller document holds."""
-    parts = b"".join(zstandard.decompress(x.as_py()) for x in table.column("rows"))
-    rows = np.frombuffer(parts, np.uint8).reshape(-1, SPAN + 2)
-    docs, numbers = _joined(table.column("docs"), np.int64), _joined(table.column("keys"), np.int64)
-    # Equal surroundings are one entry, of the smallest document; the others' strings are all held earlier.
-    _, first, which = np.unique(_names(rows), return_index=True, return_inverse=True)
-    smallest = np.full(len(first), np.iinfo(np.int64).max)
+def _match_strings(table: pa.Table) -> pa.Table:
+    """Tell each block which of its strings a smaller document holds, a bit for each in the order they came."""
+    names, docs = _joined(table.column("keys"), np.uint64), _joined(table.column("docs"), np.int64)
+    sizes = [len(k.as_py()) // 8 for k in table.column("keys")]
+    _, which = np.unique(names, return_inverse=True)
+    smallest = np.full(len(names), np.iinfo(np.int64).max)
     np.minimum.at(smallest, which, docs)
-    every = np.uint64((1 << (REACH + 1)) - 1)
-    bits = held_earlier(rows[first], smallest)[which]
-    bits[docs > smallest[which]] = every
-    starts = np.cumsum([0, *(len(k.as_py()) // 8 for k in table.column("keys"))])
-    return _entries(
-        [
-            (1, block, numbers[a:b].tobytes(), bits[a:b].tobytes(), None)
-            for block, a, b in zip(table.column("block").to_pylist(), starts[:-1], starts[1:])
-        ]
-    )
+    earlier = smallest[which] < docs
+    ends = np.cumsum([0, *sizes])
+    where = zip(table.column("part").to_pylist(), table.column("block").to_pylist(), ends[:-1], ends[1:])
+    return _entries([(part, block, None, np.packbits(earlier[a:b]).tobytes()) for part, block, a, b in where])
+
+
+def _cut(parts: int):
+    def run(key: tuple, texts: pa.Table, told: pa.Table) -> pa.Table:
+        return _without_repeats(Block(texts), told, parts)
+
+    return run
 
 
-def _cut(key: tuple, texts: pa.Table, told: pa.Table) -> pa.Table:
-    block = Block(texts)
-    kind = told.column("part").to_numpy()
-    shared = np.sort(_joined(told.filter(pa.array(kind == 0)).column("keys"), np.uint64))
-    answers = told.filter(pa.array(kind == 1))
-    owner, place, rows, first, which = block.surroundings(shared)
-    bits = np.zeros(len(first), np.uint64)
-    bits[_joined(answers.column("keys"), np.int64)] = _joined(answers.column("docs"), np.uint64)
-    bits = bits[which]
-    if len(first):  # later texts of the block with the same surrounding
-        bits[block.ids[owner] > block.ids[owner[first]][which]] = np.uint64((1 << (REACH + 1)) - 1)
+def _without_repeats(block: Block, told: pa.Table, parts: int) -> pa.Table:
+    is_answer = told.column("keys").is_null()
+    shared = np.sort(_joined(told.filter(pc.invert(is_answer)).column("keys"), np.uint64))
+    answers = told.filter(is_answer)
+    bits = dict(zip(answers.column("part").to_pylist(), answers.column("docs").to_pylist()))
+    owner, place, names, first, which = block.strings(shared)
+    earlier = np.zeros(len(names), bool)
+    for part, own in _dealt(names, parts):
+        earlier[own] = np.unpackbits(np.frombuffer(bits[part], np.uint8), count=len(own))
+    # Later texts of the block hold what its first one does.
+    earlier = earlier[which] | (block.ids[owner] > block.ids[owner[first]][which])
     bounds = np.searchsorted(owner, np.arange(len(block.texts) + 1))
     kept, spans = [], []
     for n, raw in enumerate(block.texts):
         own = slice(bounds[n], bounds[n + 1])
-        hits = (bits[own, None] >> np.arange(REACH + 1, dtype=np.uint64) & np.uint64(1)).astype(bool)
-        starts = (place[own, None] - REACH + np.arange(REACH + 1))[hits]
-        starts = starts[(starts >= 0) & (starts <= len(raw) - LENGTH)]
+        starts = place[own][earlier[own]]
         if not len(starts):
             kept.append(raw)
             spans.append([])
@@ -272,8 +215,8 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     )
     blocks = texts.groupBy("block")
     shared = blocks.applyInArrow(_list_anchors(parts), ENTRY).groupBy("part").applyInArrow(_share_anchors, ENTRY)
-    around = blocks.cogroup(shared.groupBy("block")).applyInArrow(_list_surroundings(parts), ENTRY)
-    matched = around.groupBy("part").applyInArrow(_match_surroundings, ENTRY)
+    strings = blocks.cogroup(shared.groupBy("block")).applyInArrow(_list_strings(parts), ENTRY)
+    matched = strings.groupBy("part").applyInArrow(_match_strings, ENTRY)
     return blocks.cogroup(shared.union(matched).groupBy("block")).applyInArrow(
-        _cut, "doc_id long, kept binary, removed array<struct<start: long, end: long>>"
+        _cut(parts), "doc_id long, kept binary, removed array<struct<start: long, end: long>>"
     )

@@ -1,9 +1,11 @@
 """Operators on whole documents against plain Python over the same rows."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from starmart.llm import lines, near_duplicates, passages, private_data, quality, shards
@@ -67,6 +69,18 @@ def test_passages_match_a_search_of_all_strings(spark):
         assert gone == {n for a, b in row["removed"] for n in range(a, b)}
 
 
+def test_strings_around_a_shared_passage_are_dealt_evenly():
+    rng = random.Random(5)
+    passage = b"This line stands in every one of the documents, word by word."
+    raw = [rng.randbytes(60) + passage + rng.randbytes(60) for _ in range(400)]
+    texts = pa.table({"doc_id": range(400), "raw": raw, "block": [0] * 400})
+    hashes, twice = passages.Block(texts).hashes()
+    shared = pa.table({"keys": [hashes[twice].tobytes()]})
+    sent = passages._list_strings(8)((pa.scalar(0),), texts, shared)
+    sizes = [len(k.as_py()) // 8 for k in sent.column("keys")]
+    assert len(sizes) == 8 and sum(sizes) > 400 and max(sizes) < 1.5 * sum(sizes) / 8
+
+
 def test_near_duplicates_match_all_pairs(spark):
     sets = [set(near_duplicates.shingles(t or "").tolist()) for t in odd_texts()]
     group = list(range(len(sets)))

@@ -202,8 +202,8 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     """One row (doc_id, kept, removed) per document.
 
     ``kept`` are the UTF-8 bytes left, ``removed`` the spans of bytes that went. Strings are
-    judged on the texts as they came, whatever is cut elsewhere. A NULL text is empty; rows
-    without an id are left out, as no order places them.
+    judged on the texts as they came, whatever is cut elsewhere. A NULL text is empty. Rows
+    without an id stay whole and cut no other, as no order places them.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(size // BLOCK_BYTES) + 1
@@ -217,6 +217,9 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     shared = blocks.applyInArrow(_list_anchors(parts), ENTRY).groupBy("part").applyInArrow(_share_anchors, ENTRY)
     strings = blocks.cogroup(shared.groupBy("block")).applyInArrow(_list_strings(parts), ENTRY)
     matched = strings.groupBy("part").applyInArrow(_match_strings, ENTRY)
-    return blocks.cogroup(shared.union(matched).groupBy("block")).applyInArrow(
-        _cut(parts), "doc_id long, kept binary, removed array<struct<start: long, end: long>>"
+    span = "array<struct<start: long, end: long>>"
+    cut = blocks.cogroup(shared.union(matched).groupBy("block")).applyInArrow(
+        _cut(parts), f"doc_id long, kept binary, removed {span}"
     )
+    whole = F.coalesce("text", F.lit("")).cast("binary")
+    return cut.union(docs.where("doc_id is null").select(doc_id, whole, F.array().cast(span)))

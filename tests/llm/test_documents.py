@@ -69,6 +69,13 @@ def test_passages_match_a_search_of_all_strings(spark):
         assert gone == {n for a, b in row["removed"] for n in range(a, b)}
 
 
+def test_passages_of_rows_without_an_id_stay(spark):
+    text = "A passage that stands in every row, whether it has an id or not."
+    docs = spark.createDataFrame([(None, text), (None, text), (None, None), (1, text), (2, text)], "doc_id long, text string")
+    found = Counter((r["doc_id"], bytes(r["kept"]), len(r["removed"])) for r in passages.cut_repeated_passages(docs).collect())
+    assert found == {(None, text.encode(), 0): 2, (None, b"", 0): 1, (1, text.encode(), 0): 1, (2, b"", 1): 1}
+
+
 def test_strings_around_a_shared_passage_are_dealt_evenly():
     rng = random.Random(5)
     passage = b"This line stands in every one of the documents, word by word."

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, lines, near_duplicates, packing, passages, private_data, quality, shards, toxicity, vectors
+from starmart.llm import bpe, lines, near_duplicates, packing, passages, private_data, quality, shards, toxicity, vector_codes, vectors
 from starmart.llm.storage import stored
 from starmart.sources.feeds import join_path
 
@@ -101,6 +101,14 @@ def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.group_near_vectors(spark.read.parquet(join_path(data_dir, "embeddings.parquet")))
 
 
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 bytes for every vector, what it loses, and a digest of the codebooks."""
+    codes, books = vector_codes.encode(spark.read.parquet(join_path(data_dir, "embeddings.parquet")))
+    return vector_codes.add_label_error(codes).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
+
+
 def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
     found = private_data.find_private_data(documents(spark, data_dir))

@@ -10,6 +10,7 @@ symbol, so one ascending pass gives what merging word by word gives.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 from collections import defaultdict
@@ -18,6 +19,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -25,7 +27,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 SPACE, LETTER, NUMBER, OTHER = range(4)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Characters encoded at once, which bounds a task's memory.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 #: Distinct words whose ids a worker remembers.
 KNOWN_WORDS = 2_000_000
 
@@ -300,3 +302,29 @@ def add_text(docs: DataFrame, tokenizer: str, ids: str = "ids", to: str = "decod
         return pd.Series([None if x is None else bpe.decode(np.asarray(x, np.int64)) for x in column], dtype=object)
 
     return docs.withColumn(to, decoded(ids))
+
+
+def round_trips(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """One row (doc_id, n_tokens, ids_sha256, decoded_sha256) per document, encoded and decoded again.
+
+    The digests are those of the decimal ids joined by commas, and of the decoded text in
+    UTF-8. Only they leave a task, a text's ids and decoded text are dropped at once. A NULL
+    text is empty; rows without or with equal ids each keep their row.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = load(tokenizer)
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                rows = batch.slice(start, 500)
+                told = []
+                for ids in encode_in_chunks(bpe, [t or "" for t in rows.column("text").to_pylist()]):
+                    numbers = ",".join(map(str, ids.tolist())).encode()
+                    told.append((len(ids), hashlib.sha256(numbers).hexdigest(), hashlib.sha256(bpe.decode(ids).encode()).hexdigest()))
+                counts, numbers, texts = zip(*told)
+                columns = [rows.column("doc_id"), pa.array(counts, pa.int64()), pa.array(numbers), pa.array(texts)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, lines, near_duplicates, packing, passages, private_data, quality, shards, toxicity, vector_codes, vectors
+from starmart.llm import bpe, language_model, lines, near_duplicates, packing, passages, private_data, quality, shards, toxicity, vector_codes, vectors
 from starmart.llm.storage import stored
 from starmart.sources.feeds import join_path
 
@@ -68,14 +68,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    encoded = bpe.add_ids(documents(spark, data_dir).select("doc_id", "text"), byte_bpe_file()).drop("text")
-    decoded = bpe.add_text(encoded, byte_bpe_file())
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        _sha256("decoded").alias("decoded_sha256"),
-    )
+    return bpe.round_trips(documents(spark, data_dir), byte_bpe_file())
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +124,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to a model that learnt without a tenth of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    scored = language_model.score_texts(documents(spark, data_dir), ~held_out, byte_bpe_file())
+    return scored.select(
+        "doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def _crc(text: str) -> Column:
     return F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))
 

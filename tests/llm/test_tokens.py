@@ -1,8 +1,9 @@
 """Token ids against the tokenizers library, and packing against its bounds."""
 
+import hashlib
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starmart.llm import bpe, packing
+from starmart.llm.queries import token_round_trip
 from tests.llm.texts import documents, odd_texts
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -32,6 +34,21 @@ def test_ids_and_text_match_the_library(library):
         assert own.decode(ids) == library.decode(other.ids, skip_special_tokens=False)
 
 
+def test_digests_match_the_library(spark, library, data_root):
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    folder = os.path.join(data_root, "odd")
+    texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    expected = Counter()
+    for doc_id, text in texts:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        expected[doc_id, len(ids), digest(",".join(map(str, ids))), digest(decoded)] += 1
+    assert Counter(map(tuple, token_round_trip(spark, folder).collect())) == expected
+    assert bpe.round_trips(documents(spark).where("doc_id < 0"), FILE).collect() == []
+
+
 def test_packed_sequences_hold_every_token_once(spark, library):
     docs = documents(spark)
     packed = packing.pack_pieces(packing.token_pieces(docs, FILE, length=64), capacity=64)

@@ -122,3 +122,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, n_batches: int = 4
         )
         .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
     )
+
+
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with their texts cut as by ``drop_repeated_lines`` and all other columns as they came."""
+    others = [c for c in docs.columns if c != "text"]
+    cut = drop_repeated_lines(docs.select("doc_id", "text", F.struct(*others).alias("doc")))
+    return cut.select(*("text" if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

@@ -32,6 +32,7 @@ from pyspark.sql.window import Window
 
 from starmart.llm.components import components
 from starmart.llm.storage import stored
+from starmart.operators.joins import broadcast_if_small
 
 SHINGLE = 5
 PLACES = 128
@@ -215,12 +216,16 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     sketches = stored(sketch(docs), "sketches")
     firsts = sketches.where("s1 is not null").groupBy("s1", "s2").agg(F.min("doc_id").alias("doc_id"))
-    buckets = sketches.join(firsts, ["s1", "s2", "doc_id"]).select(
-        F.explode("bands").alias("bucket"), "doc_id", "n_shingles", *(F.col("marks")[k].alias(m) for k, m in enumerate(MARKS))
-    )
+    # Most buckets have one member, so marks are added once these are gone.
+    buckets = sketches.join(firsts, ["s1", "s2", "doc_id"]).select(F.explode("bands").alias("bucket"), "s1", "doc_id")
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = stored(buckets.join(shared, "bucket"), "buckets")
-    texts = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    compared = stored(buckets.join(shared, "bucket"), "buckets")
+    ids = broadcast_if_small(compared.select("doc_id").distinct())
+    known = sketches.join(ids, "doc_id", "left_semi").select(
+        "s1", "doc_id", "n_shingles", *(F.col("marks")[k].alias(m) for k, m in enumerate(MARKS))
+    )
+    members = stored(compared.join(known.dropDuplicates(["s1", "doc_id"]), ["s1", "doc_id"]).drop("s1"), "members")
+    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     sets = stored(full_sets(texts), "shingles")
     links: list[DataFrame] = []
     groups = None

@@ -21,31 +21,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from starmart.llm.bpe import encode_in_chunks, load
-from starmart.llm.storage import stored
+from starmart.llm.storage import store, stored
 
 #: Pieces that one task packs.
 PART_PIECES = 200_000
+#: Documents whose ids a task holds at once.
+STEP = 1_000
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0, kind: str = "<u4") -> DataFrame:
     """One row (doc_id, piece, start, length, ids) per piece of each tokenized document.
 
     A document's ids are those of its text, then ``end_id``; a NULL text is empty. Only
     documents longer than ``length`` are cut: the first piece takes the remainder and all
-    others are full. ``ids`` holds little-endian unsigned 32-bit numbers.
+    others are full. ``ids`` holds numbers of a numpy ``kind``: little-endian, unsigned, of 32 bits.
     """
 
+    size = np.dtype(kind).itemsize
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(n, STEP) for b in batches for n in range(0, max(len(b), 1), STEP)):
             rows: list[tuple] = []
             numbers = batch.column(0).to_pylist()
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for doc_id, ids in zip(numbers, encode_in_chunks(load(tokenizer), texts)):
-                raw = np.append(ids, end_id).astype("<u4").tobytes()
-                total = len(raw) // 4
+                raw = np.append(ids, end_id).astype(kind).tobytes()
+                total = len(raw) // size
                 start, end = 0, (total - 1) % length + 1
                 for piece in range(-(-total // length)):
-                    rows.append((doc_id, piece, start, end - start, raw[4 * start : 4 * end]))
+                    rows.append((doc_id, piece, start, end - start, raw[size * start : size * end]))
                     start, end = end, end + length
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
             columns = [pa.array(values, kind) for values, kind in zip(zip(*rows) if rows else [()] * 5, kinds)]
@@ -167,8 +171,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataF
     """The documents' tokens in sequences of up to ``length``, as ``sequences`` gives them.
 
     The plan is made without the ids, which are many times larger. They come back by a number
-    that each piece gets when it is stored, so documents may share an id or have none.
+    that each piece gets when it is stored, so documents may share an id or have none. Until
+    then ids take 16 bits each where the vocabulary allows it.
     """
-    pieces = stored(token_pieces(docs, tokenizer, length).withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    kind = "<u2" if len(load(tokenizer).token_length) <= 1 << 16 else "<u4"
+
+    @F.pandas_udf("binary")
+    def widened(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda raw: np.frombuffer(raw, kind).astype("<u4").tobytes())
+
+    pieces = token_pieces(docs, tokenizer, length, kind=kind).withColumn("row", F.monotonically_increasing_id())
+    pieces, _ = store(pieces, "token-pieces", "zstd")
     plan = pack_pieces(pieces.select(F.col("row").alias("doc_id"), "piece", "length"), length)
-    return sequences(pieces.join(plan.select(F.col("doc_id").alias("row"), "sequence_id", "offset"), "row"))
+    packed = sequences(pieces.join(plan.select(F.col("doc_id").alias("row"), "sequence_id", "offset"), "row"))
+    return packed.withColumn("ids", widened("ids"))

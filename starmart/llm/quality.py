@@ -3,7 +3,7 @@
 Each document gets counts that simple rules judge. Rule failures are then summed by
 host, each host's failure rate is shrunk towards the rate of all hosts with an
 empirical beta prior, and the verdict on the host goes back to its documents: where a
-host fails too often, every document of it that breaks any rule is dropped; on other
+host fails clearly more often than others, every document of it that breaks any rule is dropped; on other
 hosts only the base rules drop. Documents that break no rule stay on every host.
 
 All of it is built-in column functions; the text is measured within its row, so one
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import stored
+from starmart.operators.joins import broadcast_if_small
 
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]+"
@@ -34,8 +35,8 @@ class Limits:
     symbols_per_word: float = 0.1
     dup_line_share: float = 0.5
     word_length: tuple[float, float] = (2.0, 12.0)
-    #: Shrunk share of failing documents from which a host is distrusted.
-    host_failures: float = 0.05
+    #: A host is distrusted from this multiple of the share of failing documents on all hosts.
+    host_failures: float = 1.25
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def host_verdicts(judged: DataFrame, host: str, limit: float) -> DataFrame:
     """One row per host: documents, failures, shrunk failure rate and ``distrusted``.
 
     The prior is the beta distribution whose mean and variance match the hosts' rates
-    (weighted by documents, less the variance that chance alone gives).
+    (weighted by documents, less the variance that chance alone gives). A host is distrusted
+    when its shrunk rate is at least ``limit`` times the rate of all hosts together.
     """
     hosts = judged.groupBy(F.col(host).alias("_host")).agg(
         F.count(F.lit(1)).alias("documents"), F.sum(F.col("breaks_rule").cast("long")).alias("failures")
@@ -119,7 +121,7 @@ def host_verdicts(judged: DataFrame, host: str, limit: float) -> DataFrame:
     return (
         hosts.join(F.broadcast(prior))
         .withColumn("host_failure_rate", shrunk)
-        .select("_host", "host_failure_rate", (F.col("host_failure_rate") >= limit).alias("distrusted"))
+        .select("_host", "host_failure_rate", (F.col("host_failure_rate") >= limit * F.col("mean")).alias("distrusted"))
     )
 
 
@@ -137,7 +139,7 @@ def judge(measured: DataFrame, host: str = "source", limits: Limits = Limits())
         | ~(F.col("word_chars") / F.greatest(n, F.lit(1))).between(*limits.word_length)
     )
     rows = stored(measured.withColumns({"base_failed": base, "breaks_rule": base | soft}), "quality")
-    hosts = host_verdicts(rows, host, limits.host_failures)
+    hosts = broadcast_if_small(host_verdicts(rows, host, limits.host_failures))
     return (
         rows.join(hosts, rows[host].eqNullSafe(hosts["_host"]), "left")
         .withColumn("kept", ~F.col("base_failed") & ~(F.col("distrusted") & F.col("breaks_rule")))
@@ -146,5 +148,8 @@ def judge(measured: DataFrame, host: str = "source", limits: Limits = Limits())
 
 
 def keep_good(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
-    """The documents that the rules keep, with the columns they came with."""
-    return judge(measure(docs), host, limits).where("kept").select(docs.columns)
+    """The documents that the rules keep, with the columns they came with, whatever their names."""
+    others = [c for c in docs.columns if c != "text"]
+    carried = docs.select("text", F.col(host).alias("host"), F.struct(*others).alias("doc"))
+    kept = judge(measure(carried), "host", limits).where("kept")
+    return kept.select(*("text" if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

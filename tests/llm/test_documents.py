@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.llm import lines, near_duplicates, passages, private_data, quality, shards
+from starmart.llm import lines, near_duplicates, passages, private_data, quality, shards, storage
 from tests.llm.texts import documents, odd_texts
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -37,6 +38,34 @@ def test_only_distrusted_hosts_lose_documents_by_soft_rules(spark):
     assert kept == set(range(30, 400))
 
 
+def test_hosts_that_fail_as_often_as_all_are_trusted(spark):
+    clean = " ".join(f"word{n}" for n in range(60))
+    marked = " ".join(f"word{n}#" for n in range(60))
+    rows = [(n, marked if n % 5 == 0 else clean, f"host{n % 7}") for n in range(700)]
+    assert quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string, source string")).count() == 700
+
+
+def test_other_columns_may_have_any_name(spark):
+    names = ["n_words", "kept", "host_failure_rate", "distrusted", "_host", "host", "doc", "n_lines", "n_dropped", "_id", "_dropped", "line"]
+    docs = documents(spark).withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    docs = docs.union(docs.where("doc_id < 3"))
+    for stage in (quality.keep_good, lines.without_repeated_lines, near_duplicates.keep_one_of_each, private_data.mask_private_data):
+        left = stage(docs)
+        assert left.schema.names == docs.schema.names
+        rows = left.collect()
+        assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
+
+
+def test_tables_of_finished_stages_are_removed(spark):
+    before = storage.stored(documents(spark), "before")
+    storage.begin_chain()
+    first, second = storage.stored(documents(spark), "first"), storage.stored(documents(spark), "second")
+    storage.discard_unread(second.where("doc_id > 1"))
+    assert before.count() == documents(spark).count() and second.count()
+    with pytest.raises(Exception, match="(?i)not exist"):
+        first.collect()
+
+
 def test_lines_stay_in_the_first_document(spark):
     texts = odd_texts()
     key = lambda x: re.sub("[A-Z]+", lambda m: m[0].lower(), x.strip(" \t\n\x0b\f\r"))

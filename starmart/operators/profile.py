@@ -66,6 +66,23 @@ def missing_profile(df: DataFrame, table_name: str | None = None) -> DataFrame:
     return long.select(*cols)
 
 
+def missing_by_group(df: DataFrame, groups: Sequence[Column]) -> DataFrame:
+    """``missing_profile`` for each group of rows; the rows of all groups add up to it."""
+    fields = df.schema.fields
+    counts = [F.count_if(is_missing(q(f.name), f.dataType)).alias(f"__m{i}") for i, f in enumerate(fields)]
+    wide = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__rows"), *counts)
+    names = wide.columns[: len(groups)]
+    pairs = F.array(
+        *[
+            F.struct(F.lit(f.name).alias("column_name"), F.col(f"__m{i}").alias("missing_count"))
+            for i, f in enumerate(fields)
+        ]
+    )
+    long = wide.select(*names, F.col("__rows").alias("row_count"), F.inline(pairs))
+    share = percent(F.col("missing_count"), F.col("row_count")).alias("missing_pct")
+    return long.select(*names, "column_name", "missing_count", "row_count", share)
+
+
 def missing_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``missing_profile`` of several named tables, stacked."""
     out = None

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
 from starmart.functions.columns import percent
-from starmart.plans.star import join_weather
+from starmart.plans.star import join_weather, state_month_temperature
 
 def _count(alias: str = "arrivals") -> Column:
     return F.count(F.lit(1)).alias(alias)
@@ -403,3 +403,55 @@ def approx_top_residence_countries(fact: DataFrame, min_share: float = 0.01) ->
         .select("country_residence_code", "est_arrivals")
     )
 
+
+
+def visitors_present_by_day(fact: DataFrame) -> DataFrame:
+    """Arrivals, departures and visitors present for each destination state and day.
+
+    A visitor is present from the day of arrival to that of departure, both included, or from
+    arrival on where no departure is known. Each visit is one +1 and one -1 on the day after
+    it ends, summed up by state and day before they move; a running sum over a full grid of
+    states and days, from the first to the last arrival, then gives those present. Visits
+    without an arrival date, or that end before they begin, are left out.
+    """
+    fits = F.col("arrival_date").isNotNull() & (F.col("departure_date").isNull() | (F.col("departure_date") >= F.col("arrival_date")))
+    visits = fact.where(fits).select("state_code", "arrival_date", "departure_date")
+    one, none = F.lit(1), F.lit(0)
+    came = F.struct(F.col("arrival_date").alias("day"), one.alias("arrivals"), none.alias("departures"))
+    left = F.struct(F.col("departure_date").alias("day"), none.alias("arrivals"), one.alias("departures"))
+    events = visits.select("state_code", F.inline(F.array(came, left))).where("day is not null")
+    sums = events.groupBy("state_code", "day").agg(F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"))
+    days = visits.agg(F.min("arrival_date").alias("low"), F.max("arrival_date").alias("high")).where("low is not null")
+    # One row of bounds; the grid has a row per state and day.
+    grid = visits.select("state_code").distinct().join(F.broadcast(days)).select("state_code", F.explode(F.sequence("low", "high")).alias("day"))
+    both = grid.withColumns({"arrivals": F.lit(0).cast("long"), "departures": F.lit(0).cast("long"), "shown": F.lit(True)})
+    both = both.unionByName(sums.withColumn("shown", F.lit(False)))
+    daily = both.groupBy("state_code", "day").agg(
+        F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"), F.max("shown").alias("shown")
+    )
+    so_far = Window.partitionBy("state_code").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    present = F.sum("arrivals").over(so_far) - F.sum("departures").over(so_far) + F.col("departures")
+    return daily.withColumn("present", present).where("shown").drop("shown")
+
+
+def weather_travel_correlation(fact: DataFrame, demographics: DataFrame, weather: DataFrame) -> DataFrame:
+    """How each destination state's monthly arrivals go with its temperature.
+
+    Every file month in the fact pairs a state's arrivals, 0 if it had none, with its mean
+    temperature for that month of the year. ``arrivals_per_degree`` is the slope of the
+    least-squares line. Only counts by state and month are joined, never single arrivals.
+    """
+    counts = fact.groupBy("state_code", "arrival_year", "arrival_month").agg(F.count(F.lit(1)).alias("n"))
+    months = counts.select("arrival_year", "arrival_month").distinct()
+    temperatures = state_month_temperature(weather, demographics).withColumnRenamed("month", "arrival_month")
+    pairs = temperatures.join(months, "arrival_month").join(counts, ["state_code", "arrival_year", "arrival_month"], "left")
+    pairs = pairs.select("state_code", F.col("state_avg_temp").alias("x"), F.coalesce("n", F.lit(0)).cast("double").alias("y"))
+    varies, together = {c: F.min(c) < F.max(c) for c in ("x", "y")}, F.covar_pop("x", "y")
+    found = pairs.groupBy("state_code").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.sum("y").cast("long").alias("arrivals"),
+        F.when(varies["x"] & varies["y"], F.try_divide(together, F.stddev_pop("x") * F.stddev_pop("y"))).alias("correlation"),
+        F.when(varies["x"], F.try_divide(together, F.var_pop("x"))).alias("arrivals_per_degree"),
+    )
+    states = counts.where("state_code is not null").select("state_code").distinct()
+    return states.join(found, "state_code", "left").fillna(0, ["months", "arrivals"])

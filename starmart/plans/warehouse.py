@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.quality import EmptyTableError, check_non_empty, require_passed
 from starmart.functions import columns as C
+from starmart.operators.profile import missing_by_group
 from starmart.plans import tables as T
 from starmart.sources.feeds import (
     AIRPORTS,
@@ -30,6 +31,7 @@ from starmart.sources.feeds import (
     DEMOGRAPHICS,
     TEMPERATURES,
     join_path,
+    table_schema,
 )
 
 
@@ -272,3 +274,24 @@ def stage_parquet(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
+
+
+# ----------------------------------------------------------------------------
+# Missing values by file month
+# ----------------------------------------------------------------------------
+
+MISSING_SCHEMA = table_schema(
+    "arrival_year int, arrival_month int, column_name string, missing_count bigint, row_count bigint, missing_pct double"
+)
+
+
+def store_missing_counts(spark: SparkSession, raw: DataFrame, path: str, month: tuple[int, int] | None = None) -> DataFrame:
+    """Count missing values of raw arrivals by file month and column; the stored counts.
+
+    With ``month``, only that month's rows are read and only its counts replaced. The counts
+    of all months add up to those of the whole feed.
+    """
+    rows = raw if month is None else month_rows(raw, *month)
+    groups = [C.to_int("i94yr").alias("arrival_year"), C.to_int("i94mon").alias("arrival_month")]
+    write_partitioned(missing_by_group(rows, groups), path, T.FACT_PARTITIONS, "all" if month is None else "partitions")
+    return spark.read.schema(MISSING_SCHEMA).parquet(path).select(*MISSING_SCHEMA.fieldNames())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starmart.operators import profile as P
-from starmart.plans import audits, climate, reports, star
+from starmart.plans import audits, climate, commits, reports, star
 from starmart.plans import tables as T
 from starmart.plans import warehouse as W
 from starmart.plans.merge import merge_file_months
@@ -473,3 +473,41 @@ def validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     result = validate_and_load(spark, _arrivals(spark, data_dir), scratch_dir(spark, "warehouse"))
     return result.quarantine.select("cicid", "arrdate", "depdate", "reason")
 
+
+
+def refreshed_warehouse(spark: SparkSession, data_dir: str) -> commits.Warehouse:
+    """A new warehouse whose fact was loaded one file month after the other, the last one twice."""
+    raw = _arrivals(spark, data_dir)
+    warehouse = commits.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    by_month, months = W.stage_by_file_month(spark, raw), W.file_months(raw)
+    for year, month in [*months, *months[-1:]]:
+        commits.refresh_month(warehouse, by_month, year, month)
+    return warehouse
+
+
+def fact_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, files and bytes of each stored month after monthly refreshes."""
+    return commits.partition_sizes(refreshed_warehouse(spark, data_dir))
+
+
+def compact_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files of each stored month before and after small ones are put together."""
+    return commits.compact(refreshed_warehouse(spark, data_dir))
+
+
+def visitors_present_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.visitors_present_by_day(current_fact(spark, data_dir, "state_code", "arrival_date", "departure_date"))
+
+
+def weather_travel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, then answer from its stored tables alone."""
+    warehouse = commits.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    commits.reload(warehouse, read_feeds(spark, data_dir))
+    return reports.weather_travel_correlation(*map(warehouse.read, (W.IMMIGRATION, W.DEMOGRAPHICS_TABLE, W.WEATHER_TABLE)))
+
+
+def missing_by_file_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values by file month and column, with the last month counted again."""
+    raw, path = _arrivals(spark, data_dir), scratch_dir(spark, "missing-counts")
+    found = W.store_missing_counts(spark, raw, path)
+    return W.store_missing_counts(spark, raw, path, months[-1]) if (months := W.file_months(raw)) else found

@@ -8,6 +8,8 @@ and an empty input still has columns.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -143,12 +145,33 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+class MissingColumnError(ValueError):
+    """A file lacks a column that its load needs."""
+
+
+def require_columns(df: DataFrame, names: Iterable[str], path: str) -> None:
+    """Raise, naming them, if columns are missing."""
+    if missing := [n for n in names if n not in df.columns]:
+        raise MissingColumnError(f"{path} has no column {', '.join(missing)}")
+
+
+def read_csv(spark: SparkSession, path: str, sep: str = ",", infer: bool = False) -> DataFrame:
+    """CSV with a header as published: quotes inside quoted fields are doubled, and fields may
+    hold separators, line breaks and outer blanks. An empty field is NULL.
+
+    A folder's files must agree on their columns' order. Fields may span lines, so a file is
+    read by one task, and several files by several.
+    """
+    options = {"header": True, "sep": sep, "quote": '"', "escape": '"', "multiLine": True, "inferSchema": infer, "enforceSchema": False}
+    return spark.read.options(**options).csv(path)
+
+
 def scan_csv_strings(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Comma-separated CSV with a header; every column is text, an empty field NULL.
 
     With ``schema`` the header columns are conformed to it by name.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = read_csv(spark, path)
     return conform(df, schema) if schema is not None else df
 
 
@@ -165,13 +188,32 @@ def scan_csv_inferred(
     pass over the data; otherwise Spark infers the types. ``rename`` maps header
     names to column names first (for example the demographics header).
     """
-    reader = spark.read.option("header", True).option("sep", sep)
-    if schema is None:
-        df = reader.option("inferSchema", True).csv(path)
-        if rename:
-            df = df.select(*[F.col(f"`{c}`").alias(rename.get(c, c)) for c in df.columns])
-        return df
-    df = reader.option("inferSchema", False).csv(path)
+    df = read_csv(spark, path, sep, infer=schema is None)
     if rename:
         df = df.select(*[F.col(f"`{c}`").alias(rename.get(c, c)) for c in df.columns])
-    return conform(df, schema)
+    return df if schema is None else conform(df, schema)
+
+
+#: Columns of the published CSV feeds that their loads need.
+NEEDED = {
+    DEMOGRAPHICS: tuple(DEMOGRAPHICS_CSV_HEADER),
+    AIRPORTS: ("ident", "type", "name", "elevation_ft", "iso_country", "iso_region", "municipality", "coordinates"),
+    TEMPERATURES: tuple(TEMPERATURES_SCHEMA.fieldNames()),
+}
+
+
+def read_published_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All feeds as they are published: arrivals as Parquet, the others as ``<name>.csv``.
+
+    Demographics are separated by semicolons and have headers of their own. A file that
+    lacks a column which its load needs raises ``MissingColumnError``; others may be missing.
+    """
+    feeds = {ARRIVALS: read_feed(spark, folder, ARRIVALS)}
+    for name, needed in NEEDED.items():
+        path = join_path(folder, f"{name}.csv")
+        sep, rename = (";", DEMOGRAPHICS_CSV_HEADER) if name == DEMOGRAPHICS else (",", {})
+        df = read_csv(spark, path, sep)
+        require_columns(df, needed, path)
+        df = df.select(*(F.col(f"`{c}`").alias(rename.get(c, c)) for c in df.columns))
+        feeds[name] = conform(df, FEED_SCHEMAS[name])
+    return feeds

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from starmart.sources import feeds
 
 
@@ -46,3 +48,30 @@ def test_inferred_csv_without_schema(spark, workdir):
 def test_join_path_handles_slashes():
     assert feeds.join_path("s3a://bucket/root/", "immigration") == "s3a://bucket/root/immigration"
     assert feeds.join_path("/data", "/a/", "b") == "/data/a/b"
+
+
+def test_published_feeds_keep_quotes_breaks_and_blanks(spark, workdir):
+    # Made-up rows with every character that CSV treats in a special way.
+    names = ['Field "One", north', "two\nlines", " outer blanks ", "a;b", 'ends with "']
+    spark.createDataFrame([(1.0,)], "cicid double").write.parquet(os.path.join(workdir, "i94_arrivals.parquet"))
+    quoted = ['"' + n.replace('"', '""') + '"' for n in names]
+    with open(os.path.join(workdir, "airport_codes.csv"), "w") as fh:
+        fh.write("coordinates,municipality,iso_region,iso_country,elevation_ft,name,type,ident\n")
+        fh.writelines(f'"1.5, 2.5",,US-EB,US,7,{q},heliport,K{n}\n' for n, q in enumerate(quoted))
+    with open(os.path.join(workdir, "city_demographics.csv"), "w") as fh:
+        fh.write(";".join(feeds.DEMOGRAPHICS_CSV_HEADER) + '\n"Ald;ton";Elbar;31.5;1;2;3;4;5;2.5;EB;Group A;40\n')
+    path = os.path.join(workdir, "state_temperatures.csv")
+    with open(path, "w") as fh:
+        fh.write("dt,AverageTemperature,AverageTemperatureUncertainty,State,Country\n2013-01-01,1.5,0.1,Elbar,United States\n")
+    found = feeds.read_published_feeds(spark, workdir)
+    assert {name: df.schema for name, df in found.items() if name != feeds.ARRIVALS} == {
+        name: feeds.FEED_SCHEMAS[name] for name in feeds.NEEDED
+    }
+    airports = {r["ident"]: r for r in found[feeds.AIRPORTS].collect()}
+    assert [airports[f"K{n}"]["name"] for n in range(len(names))] == names
+    assert airports["K0"]["coordinates"] == "1.5, 2.5" and airports["K0"]["municipality"] is None
+    assert found[feeds.DEMOGRAPHICS].first()["city"] == "Ald;ton"
+    with open(path, "w") as fh:
+        fh.write("dt,AverageTemperature,State,Country\n2013-01-01,1.5,Elbar,United States\n")
+    with pytest.raises(feeds.MissingColumnError, match="AverageTemperatureUncertainty"):
+        feeds.read_published_feeds(spark, workdir)

@@ -133,9 +133,13 @@ def running_arrivals_by_port(fact: DataFrame) -> DataFrame:
 
 
 def port_visa_cube(fact: DataFrame) -> DataFrame:
-    """Arrivals by port and visa type with both subtotals and the grand total."""
-    cube = fact.cube("admission_port", "visa_type").agg(
-        F.grouping_id("admission_port", "visa_type").alias("_g"), _count()
+    """Arrivals by port and visa type with both subtotals and the grand total.
+
+    Arrivals are counted first, so only a row per port and visa type is copied for the subtotals.
+    """
+    counts = fact.groupBy("admission_port", "visa_type").agg(_count())
+    cube = counts.cube("admission_port", "visa_type").agg(
+        F.grouping_id("admission_port", "visa_type").alias("_g"), F.sum("arrivals").alias("arrivals")
     )
     level = (
         F.when(F.col("_g") == 0, "port_visa")

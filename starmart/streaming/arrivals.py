@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.columns import to_int
+from starmart.operators.joins import broadcast_if_small
 from starmart.plans import tables as T
 from starmart.plans import warehouse as W
 from starmart.plans.merge import stored_fact
@@ -63,12 +64,16 @@ def start_fact_stream(
 def append_new_records(raw: DataFrame, fact_path: str) -> None:
     """Append the raw arrivals whose ids the stored fact lacks, one row per id.
 
-    Only the ids of the stored fact are read. Its files stay as they are.
+    Only the ids of the stored fact are read, and only those that the batch holds are joined:
+    the ids of a small batch are broadcast, so stored ids are not shuffled. Stored files stay
+    as they are.
     """
     fresh = T.build_arrivals(raw)
     stored = stored_fact(raw.sparkSession, fact_path)
     if stored is not None:
+        ids = broadcast_if_small(raw.select(to_int("cicid").alias("batch_id")).distinct())
         known = stored.select(F.col("record_id").alias("known_id"))
+        known = known.join(ids, F.col("known_id").eqNullSafe(F.col("batch_id")), "left_semi")
         fresh = fresh.join(known, F.col("record_id").eqNullSafe(F.col("known_id")), "left_anti")
     fresh.hint("rebalance", *T.FACT_PARTITIONS).write.mode("append").partitionBy(*T.FACT_PARTITIONS).parquet(fact_path)
 

@@ -20,6 +20,13 @@ def test_load_and_refresh_commands(spark, sf_small, workdir):
     main(["refresh", "--feeds", sf_small, "--root", workdir, "--year", "2016", "--month", "4"])
 
 
+def test_reload_and_compact_commands(spark, sf_small, workdir, capsys):
+    main(["reload", "--feeds", sf_small, "--root", workdir])
+    assert sorted(os.listdir(workdir)) == ["airport", "commits", "demographics", "immigration", "time", "weather"]
+    main(["compact", "--root", workdir])
+    assert "files_after" in capsys.readouterr().out
+
+
 def test_unknown_report_is_rejected(sf_small, workdir):
     with pytest.raises(SystemExit):
         main(["report", "no_such_report", "--feeds", sf_small, "--out", workdir])

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,18 +106,55 @@ def test_passages_of_rows_without_an_id_stay(spark):
     assert found == {(None, text.encode(), 0): 2, (None, b"", 0): 1, (1, text.encode(), 0): 1, (2, b"", 1): 1}
 
 
-def test_strings_around_a_shared_passage_are_dealt_evenly():
+def test_strings_around_a_frequent_passage_are_dealt_evenly(monkeypatch):
+    monkeypatch.setattr(passages, "FREQUENT", 300)
     rng = random.Random(5)
     passage = b"This line stands in every one of the documents, word by word."
     raw = [rng.randbytes(60) + passage + rng.randbytes(60) for _ in range(400)]
-    texts = pa.table({"doc_id": range(400), "raw": raw, "block": [0] * 400})
-    hashes, twice = passages.Block(texts).hashes()
-    shared = pa.table({"keys": [hashes[twice].tobytes()]})
-    sent = passages._list_strings(8)((pa.scalar(0),), texts, shared)
-    sizes = [len(k.as_py()) // 8 for k in sent.column("keys")]
+    texts, block = pa.table({"doc_id": range(400), "raw": raw}), (pa.scalar(0),)
+    counted = passages._list_anchors(8)(block, texts)
+    told = pa.concat_tables([passages._count_anchors(counted.slice(n, 1)) for n in range(8)])
+    sent = passages._list_pieces(8)(block, texts, told)
+    sizes = [len(k.as_py()) // 4 for k in sent.column("keys")]
     assert len(sizes) == 8 and sum(sizes) > 400 and max(sizes) < 1.5 * sum(sizes) / 8
 
 
+@pytest.mark.parametrize("frequent", [2, 10_000])
+def test_longest_previous_factors_match_a_search(frequent, monkeypatch):
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
+    rng = random.Random(frequent)
+    pool = [rng.randbytes(rng.randint(20, 150)) for _ in range(6)] + [b"ab" * 60, b"a" * 200]
+    for parts in (1, 3, 7):
+        pieces = [b"".join(rng.choice(pool)[rng.randint(0, 9) :] for _ in range(rng.randint(0, 5))) for _ in range(30)]
+        ids = [rng.randint(0, 25) for _ in pieces]  # some ids repeat
+        first: dict[bytes, int] = {}
+        for n, raw in zip(ids, pieces):
+            for s in range(len(raw) - 49):
+                first[raw[s : s + 50]] = min(first.get(raw[s : s + 50], n), n)
+        expected = []
+        for n, raw in zip(ids, pieces):
+            gone = {k for s in range(len(raw) - 49) if first[raw[s : s + 50]] < n for k in range(s, s + 50)}
+            expected.append((n, bytes(b for k, b in enumerate(raw) if k not in gone)))
+        assert Counter(_cut_in_blocks(ids, pieces, parts)) == Counter(expected)
+
+
+def _cut_in_blocks(ids: list[int], texts: list[bytes], parts: int) -> list[tuple[int, bytes]]:
+    """The steps of the job over blocks by id, without Spark."""
+
+    def by(column: str, tables: list[pa.Table]) -> dict[int, pa.Table]:
+        every = pa.concat_tables(tables)
+        return {k: every.filter(pc.equal(every[column], k)) for k in range(parts)}
+
+    table = pa.table({"doc_id": ids, "raw": texts, "block": [n % parts for n in ids]})
+    blocks = {n: t.drop_columns("block") for n, t in by("block", [table]).items() if t.num_rows}
+    counts = by("part", [passages._list_anchors(parts)((pa.scalar(n),), t) for n, t in blocks.items()])
+    counted = by("block", [passages._count_anchors(t) for t in counts.values() if t.num_rows])
+    pieces = by("part", [passages._list_pieces(parts)((pa.scalar(n),), t, counted[n]) for n, t in blocks.items()])
+    compared = by("block", [passages._rows(passages.ANSWERS, []), *(passages._compare_pieces(t) for t in pieces.values() if t.num_rows)])
+    cut = [passages._cut(parts)((pa.scalar(n),), t, pa.concat_tables([counted[n], compared[n]])) for n, t in blocks.items()]
+    return [(r["doc_id"], r["kept"]) for t in cut for r in t.to_pylist()]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     sets = [set(near_duplicates.shingles(t or "").tolist()) for t in odd_texts()]
     group = list(range(len(sets)))

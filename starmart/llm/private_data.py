@@ -12,6 +12,8 @@ each pair once, so frequent words are summed up before they move.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ TOKEN = (
     rf"{GROUP}(?:(?:\)\x20?|[\x20-]){GROUP}){{1,5}}+(?![._/-][A-Za-z0-9])"
     r"|(?=(?:[A-Za-z]++[._/-]?)*+[0-9])[A-Za-z0-9]++(?:[._/-][A-Za-z0-9]++)*+)"
 )
-TOKEN_LENGTH = (4, 128)
+MIN_LENGTH = 4
 SECRET = "(?<![A-Za-z0-9])[0-9a-fA-F]{32,}+(?![A-Za-z0-9])"
 BEFORE = r"([^\s\"']+)\s+([^\s\"']+)\s*[\"'(<]*$"
 
@@ -47,6 +49,26 @@ MIN_INSTANCES = 5
 SPAN = "array<struct<start: int, end: int, value: string, before: string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _slices(items: Column) -> Column:
+    """An array in slices of about the square root of its size.
+
+    Spark copies an array to append to it. Built slice by slice, a list of 100,000 matches
+    copies a few hundred entries at each step, not all before it.
+    """
+
+    def cut(x: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(x))).cast("int")
+        places = F.when(F.size(x) > 0, F.sequence(F.lit(1), F.size(x), F.greatest(size, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda at: F.slice(x, at, size))
+
+    return _once(items, cut)
+
+
 def spans(text: Column, pattern: str) -> Column:
     """Matches of a pattern as (start, end, value, before), in code points, end exclusive.
 
@@ -55,8 +77,8 @@ def spans(text: Column, pattern: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(found.alias("value"), F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)).alias("gap"))
 
-    def add(done: Column, x: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
+    def add(before: Column, done: Column, x: Column) -> Column:
+        last = F.coalesce(F.try_element_at(done, F.lit(-1)), F.try_element_at(F.try_element_at(before, F.lit(-1)), F.lit(-1)))
         start = F.coalesce(last["end"], F.lit(0)) + F.length(x["gap"])
         end = start + F.length(x["value"])
         before = F.right(F.concat_ws("", last["before"], last["value"], x["gap"]), F.lit(60))
@@ -64,7 +86,12 @@ def spans(text: Column, pattern: str) -> Column:
         return F.array_append(done, span)
 
     none = F.array().cast(SPAN)
-    return F.when(text.rlike(pattern), F.aggregate(parts, none, add)).otherwise(none)
+
+    def add_slice(done: Column, some: Column) -> Column:
+        return F.array_append(done, F.aggregate(some, none, lambda own, x: add(done, own, x)))
+
+    every = F.aggregate(_slices(parts), F.array().cast(f"array<{SPAN}>"), add_slice, F.flatten)
+    return F.when(text.rlike(pattern), every).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -108,12 +135,20 @@ def scan(docs: DataFrame, carried: list[str]) -> DataFrame:
             F.lit(seed).alias("seed"),
         )
 
-    def stands_alone(s: Column) -> Column:
-        inside = F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        return F.length(s["value"]).between(*TOKEN_LENGTH) & ~inside
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def extent(some: Column) -> Column:
+        end = F.array_max(F.transform(some, lambda b: b["end"]))
+        return F.struct(F.get(some, F.lit(0))["start"].alias("start"), end.alias("end"), some.alias("spans"))
+
+    def stand_alone(known: Column) -> Column:
+        """Tokens outside all known spans; only slices of these that reach a token are searched."""
+        inside = lambda s: F.exists(known, lambda k: overlap(k, s) & F.exists(k["spans"], lambda b: overlap(b, s)))
+        return F.filter("tokens", lambda s: (F.length(s["value"]) >= MIN_LENGTH) & ~inside(s))
 
     seeds = F.transform(F.concat(*PATTERNS), lambda s: instance(s, True))
-    others = F.transform(F.filter("tokens", stands_alone), lambda s: instance(s, False))
+    others = F.transform(_once(F.transform(_slices(F.col("base")), extent), stand_alone), lambda s: instance(s, False))
     return found.select("doc", "base", F.concat(seeds, others).alias("tokens"))
 
 
@@ -183,14 +218,30 @@ def mask_private_data(docs: DataFrame) -> DataFrame:
     names = F.array(*(F.lit(f"<{k}>") for k in KINDS))
     text = F.col("doc")["text"]
 
-    def add(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        parts = F.when(s["start"] >= done["at"], F.concat(done["parts"], F.array(gap, F.get(names, s["kind"])))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), parts.alias("parts"))
+    def state(at: Column, parts: Column) -> Column:
+        return F.struct(at.alias("at"), parts.alias("parts"))
+
+    def add_slice(done: Column, some: Column) -> Column:
+        """Mask the text from where the last slice ended to the last end in this one."""
+        end = F.array_max(F.transform(some, lambda s: s["end"]))
+
+        def mask(near: Column) -> Column:
+            def add(own: Column, s: Column) -> Column:
+                gap = F.substring(near, own["at"] - done["at"] + 1, s["start"] - own["at"])
+                parts = F.concat(own["parts"], F.array(gap, F.get(names, s["kind"])))
+                return state(F.greatest(own["at"], s["end"]), F.when(s["start"] >= own["at"], parts).otherwise(own["parts"]))
+
+            return F.aggregate(some, state(done["at"], none), add)
+
+        masked = _once(F.substring(text, done["at"] + 1, end - done["at"]), mask)
+        return _once(masked, lambda x: state(x["at"], F.array_append(done["parts"], F.array_join(x["parts"], ""))))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    none = F.array().cast("array<string>")
     masked = F.aggregate(
-        "found", start, add, lambda x: F.concat(F.array_join(x["parts"], ""), F.substring(text, x["at"] + 1, F.length(text)))
+        _slices(F.col("found")),
+        state(F.lit(0), none),
+        add_slice,
+        lambda x: F.concat(F.array_join(x["parts"], ""), F.substring(text, x["at"] + 1, F.length(text))),
     )
     new = F.when(F.size("found") > 0, masked).otherwise(text)
     return _find(docs, docs.columns).select(*(new.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

@@ -235,6 +235,41 @@ def test_rows_without_or_with_equal_ids_are_masked_once(spark):
     assert Counter(map(tuple, masked.collect())) == {(None, "mail <email>"): 1, (None, "b"): 1, (7, "at <ip>"): 2, (7, "é <email>"): 1}
 
 
+def _plain_spans(text: str) -> list[tuple[int, str, int]]:
+    """Base spans by a plain search with the patterns as they are defined."""
+    def digits(x: str) -> str:
+        return re.sub("[^0-9]", "", x)
+
+    def luhn(x: str) -> bool:
+        doubled = [int(d) * (1 + n % 2) for n, d in enumerate(reversed(x))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(n) <= 255 for n in x.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda x: 12 <= len(digits(x)) <= 19 and luhn(digits(x))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 9 <= len(digits(x)) <= 15),
+    ]
+    found = [(m.start(), n, m.end()) for n, (_, p, stands) in enumerate(kinds) for m in re.finditer(p, text) if stands(m[0])]
+    return sorted(found)
+
+
+def test_base_spans_match_a_plain_search(spark):
+    # Made-up addresses and numbers, strung together at random.
+    rng = random.Random(11)
+    bits = ["a.b@c.org", "x@y", "@", ".", "10.0.0.1", "300.1.2.3", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (202) 555-0199", "+", "-", " ", "é", "日本 ", "7", "0", "word ", "\n"]
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randint(0, 60))) for _ in range(300)]
+    found = private_data.find_private_data(documents(spark, texts)).collect()
+    assert {r["doc_id"]: [tuple(s) for s in r["base"]] for r in found} == {n: _plain_spans(t) for n, t in enumerate(texts)}
+
+
+def test_texts_with_very_many_matches_are_masked(spark):
+    # Made-up addresses between numbers.
+    text = " ".join(f"n{k} at 10.0.{k % 250}.1 é" for k in range(20_000))
+    masked = private_data.mask_private_data(documents(spark, [text])).first()["text"]
+    assert masked == re.sub(r"10\.0\.[0-9]+\.1", "<ip>", text)
+
+
 def test_empty_tables(spark):
     docs = documents(spark).where("doc_id < 0")
     assert quality.keep_good(docs).isEmpty()

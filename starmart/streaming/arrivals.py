@@ -1,6 +1,6 @@
 """Structured Streaming jobs over arrival files landing in a folder.
 
-Both jobs read the landing folder as a file stream with the declared raw
+All jobs read the landing folder as a file stream with the declared raw
 schema and keep their progress (which files were read) in a checkpoint folder,
 so a stopped job resumes where it left off:
 
@@ -9,6 +9,9 @@ so a stopped job resumes where it left off:
   stored fact itself tells which ids are known, so a replayed batch adds
   nothing twice, and loads, merges and streams can share one fact (one writer
   at a time).
+* ``start_warehouse_stream`` does the same for the fact of a warehouse that is replaced by
+  commits, where readers see whole batches only and a batch opens only files that can hold
+  its ids.
 * ``start_port_count_stream`` keeps running row counts per port and file
   month in a streaming aggregate and rewrites the (small) stored counts table
   after each batch; a replayed batch rewrites the same counts.
@@ -22,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.columns import to_int
 from starmart.operators.joins import broadcast_if_small
+from starmart.plans import commits
 from starmart.plans import tables as T
 from starmart.plans import warehouse as W
 from starmart.plans.merge import stored_fact
@@ -61,6 +65,25 @@ def start_fact_stream(
     return _trigger(writer, available_now, interval).start()
 
 
+def start_warehouse_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    root: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Add newly landed records to the fact of the warehouse under ``root``, each record id once."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        commits.append(commits.Warehouse(batch.sparkSession, root), batch)
+
+    raw = arrival_file_stream(spark, landing_dir, max_files_per_trigger)
+    writer = raw.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now, interval).start()
+
+
 def append_new_records(raw: DataFrame, fact_path: str) -> None:
     """Append the raw arrivals whose ids the stored fact lacks, one row per id.
 

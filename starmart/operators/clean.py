@@ -58,7 +58,8 @@ def filter_is_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(q(col).isNull())
 
 
-def _missing_any(df: DataFrame, subset: Sequence[str]) -> Column:
+def missing_any(df: DataFrame, subset: Sequence[str]) -> Column:
+    """Whether any listed column is NULL, or NaN in a float column."""
     types = {f.name: f.dataType for f in df.schema.fields}
     conds = []
     for c in subset:
@@ -88,7 +89,7 @@ def _missing_all(df: DataFrame, subset: Sequence[str]) -> Column:
 
 def drop_null_any(df: DataFrame, subset: Sequence[str]) -> DataFrame:
     """Drop a row if any listed column is NULL, or NaN in a float column."""
-    return df.where(~_missing_any(df, subset))
+    return df.where(~missing_any(df, subset))
 
 
 def drop_null_all(df: DataFrame, subset: Sequence[str]) -> DataFrame:

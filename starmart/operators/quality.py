@@ -6,7 +6,7 @@ per table or step, so it can be stored, joined or asserted on like any data.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,38 +48,39 @@ def require_passed(report: DataFrame) -> DataFrame:
     return report.sparkSession.createDataFrame(rows, report.schema)
 
 
-Step = tuple[str, Callable[[DataFrame], DataFrame]]
+def step_audit(
+    table_name: str,
+    df: DataFrame,
+    filters: Sequence[tuple[str, Column]],
+    dedupe: tuple[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Rows entering and leaving each cleaning step: (table_name, step_no, step, rows_before, rows_after).
 
-
-def step_audit(table_name: str, df: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Rows entering and leaving each cleaning step, applied in sequence.
-
-    Each step's output feeds the next; counts run as Spark aggregates and are
-    stacked into (table_name, step_no, step, rows_before, rows_after).
+    ``filters`` name the conditions that a row must meet, in turn; ``dedupe`` names a last step
+    that keeps one row per key. All steps are counted in one scan: each row is tagged with the
+    number of filters it passes, and rows are counted by that tag, and by the key for those that
+    pass all. Repeated keys collapse before the shuffle.
     """
-    counts = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(0).alias("pos"), "n")
-    current = df
-    for i, (_, fn) in enumerate(steps, start=1):
-        current = fn(current)
-        counts = counts.unionByName(
-            current.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("pos"), "n")
-        )
-    names = df.sparkSession.createDataFrame(
-        [(i, name) for i, (name, _) in enumerate(steps, start=1)], "step_no int, step string"
-    )
-    before = counts.select((F.col("pos") + 1).alias("step_no"), F.col("n").alias("rows_before"))
-    after = counts.select(F.col("pos").alias("step_no"), F.col("n").alias("rows_after"))
-    return (
-        names.join(before, "step_no")
-        .join(after, "step_no")
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "step_no",
-            "step",
-            "rows_before",
-            "rows_after",
-        )
+    passed = F.lit(len(filters))
+    for i, (_, condition) in reversed(list(enumerate(filters))):
+        passed = F.when(condition, passed).otherwise(i)
+    last, keys = F.col("_passed") == len(filters), dedupe[1] if dedupe else []
+    rows = df.select(passed.alias("_passed"), *(q(k).alias(f"_k{i}") for i, k in enumerate(keys)))
+    groups = rows.groupBy("_passed", *(F.when(last, F.col(f"_k{i}")) for i in range(len(keys)))).agg(
+        F.count(F.lit(1)).alias("_n")
     )
+    left = [F.sum(F.when(F.col("_passed") >= i, F.col("_n"))) for i in range(len(filters) + 1)]
+    names = [name for name, _ in filters]
+    if dedupe:
+        left.append(F.count_if(last))
+        names.append(dedupe[0])
+    counts = groups.agg(F.array(*(F.coalesce(n, F.lit(0)).cast("long") for n in left)).alias("_left"))
+    n = F.col("_left")
+    steps = [
+        F.struct(F.lit(i + 1).alias("step_no"), F.lit(name).alias("step"), n[i].alias("rows_before"), n[i + 1].alias("rows_after"))
+        for i, name in enumerate(names)
+    ]
+    return counts.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*steps)))
 
 
 def _any_null(keys: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
-from starmart.operators.clean import q
+from starmart.operators.clean import missing_any, q
 from starmart.operators.joins import broadcast_if_small
 from starmart.operators.quality import key_audit, step_audit
 from starmart.plans import tables as T
@@ -39,31 +39,28 @@ def feed_key_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 def cleaning_step_audit(feeds: Mapping[str, DataFrame], weather_year: int = T.DEFAULT_WEATHER_YEAR) -> DataFrame:
     """Rows before and after each cleaning step of the four feed loads."""
+    measures = [C.decimal_or_null(c).isNotNull() for c in ("AverageTemperature", "AverageTemperatureUncertainty")]
     audits = [
         step_audit(
             "immigration",
             feeds[ARRIVALS],
-            [
-                ("drop null id", lambda df: df.where(F.col("cicid").isNotNull())),
-                ("dedupe id", lambda df: df.select("cicid").distinct()),
-            ],
+            [("drop null id", F.col("cicid").isNotNull())],
+            ("dedupe id", ["cicid"]),
         ),
         step_audit(
             "demographics",
             feeds[DEMOGRAPHICS],
-            [
-                ("drop missing measures", T.demographics_complete),
-                ("dedupe key", lambda df: df.select(*[q(k) for k in T.DEMOGRAPHICS_KEY]).distinct()),
-            ],
+            [("drop missing measures", ~missing_any(feeds[DEMOGRAPHICS], T.DEMOGRAPHICS_REQUIRED))],
+            ("dedupe key", T.DEMOGRAPHICS_KEY),
         ),
-        step_audit("airport", feeds[AIRPORTS], [("keep US", T.us_airports)]),
+        step_audit("airport", feeds[AIRPORTS], [("keep US", F.col("iso_country") == "US")]),
         step_audit(
             "weather",
             feeds[TEMPERATURES],
             [
-                ("keep United States", T.us_temperatures),
-                ("drop missing measures", T.typed_temperatures),
-                ("keep year", lambda df: T.keep_weather_year(df, weather_year)),
+                ("keep United States", F.col("Country") == T.WEATHER_COUNTRY),
+                ("drop missing measures", measures[0] & measures[1]),
+                ("keep year", F.year(C.iso_date("dt")) == weather_year),
             ],
         ),
     ]

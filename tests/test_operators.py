@@ -81,12 +81,19 @@ def test_key_audit(spark):
 
 def test_step_audit_chains_steps(spark):
     df = spark.createDataFrame([(i,) for i in range(10)], "v int")
-    rows = quality.step_audit(
-        "t", df, [("small", lambda d: d.where("v < 5")), ("even", lambda d: d.where("v % 2 = 0"))]
-    ).orderBy("step_no").collect()
+    steps = [("small", F.col("v") < 5), ("even", F.col("v") % 2 == 0)]
+    rows = quality.step_audit("t", df, steps).orderBy("step_no").collect()
     assert [(r["step"], r["rows_before"], r["rows_after"]) for r in rows] == [("small", 10, 5), ("even", 5, 3)]
 
 
+def test_step_audit_counts_keys_of_rows_that_pass(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (2, None), (2, None), (3, "c"), (9, "z")], "v int, k string")
+    audit = quality.step_audit("t", df, [("small", F.col("v") < 5)], ("one each", ["k"]))
+    assert [tuple(r) for r in audit.collect()] == [("t", 1, "small", 7, 5), ("t", 2, "one each", 5, 3)]
+    empty = quality.step_audit("t", df.limit(0), [("small", F.col("v") < 5)], ("one each", ["k"]))
+    assert [tuple(r)[3:] for r in empty.collect()] == [(0, 0), (0, 0)]
+
+
 def test_latest_rows_puts_nulls_last(spark):
     df = spark.createDataFrame([(None,), (3,), (1,), (2,)], "v int")
     assert [r["v"] for r in profile.latest_rows(df, "v", 3).collect()] == [3, 2, 1]

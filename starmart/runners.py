@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starmart.operators import profile as P
-from starmart.plans import audits, climate, commits, reports, star
+from starmart.plans import audits, climate, commits, reports, star, state_keys
 from starmart.plans import tables as T
 from starmart.plans import warehouse as W
 from starmart.plans.merge import merge_file_months
@@ -511,3 +511,8 @@ def missing_by_file_month(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, path = _arrivals(spark, data_dir), scratch_dir(spark, "missing-counts")
     found = W.store_missing_counts(spark, raw, path)
     return W.store_missing_counts(spark, raw, path, months[-1]) if (months := W.file_months(raw)) else found
+
+
+def conform_state_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each spelling of a state to its code, and store the tables with these codes."""
+    return state_keys.conform_states(spark, read_feeds(spark, data_dir), scratch_dir(spark, "conformed"))

@@ -11,6 +11,7 @@ from starmart.sources.feeds import ARRIVALS, FEED_NAMES, feed_path
 
 REPORTS = [
     "age_profile_by_visa",
+    "airline_share_by_port",
 ]
 
 

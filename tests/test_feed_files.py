@@ -14,6 +14,7 @@ REPORTS = [
     "airline_share_by_port",
     "approx_stay_quantiles",
     "approx_distinct_admissions",
+    "arrival_trends",
 ]
 
 

@@ -15,6 +15,7 @@ REPORTS = [
     "approx_stay_quantiles",
     "approx_distinct_admissions",
     "arrival_trends",
+    "approx_top_residence_countries",
 ]
 
 

@@ -16,6 +16,7 @@ REPORTS = [
     "approx_distinct_admissions",
     "arrival_trends",
     "approx_top_residence_countries",
+    "arrivals_by_port_month",
 ]
 
 

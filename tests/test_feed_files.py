@@ -17,6 +17,7 @@ REPORTS = [
     "arrival_trends",
     "approx_top_residence_countries",
     "arrivals_by_port_month",
+    "birth_decade_arrivals",
 ]
 
 

@@ -18,6 +18,7 @@ REPORTS = [
     "approx_top_residence_countries",
     "arrivals_by_port_month",
     "birth_decade_arrivals",
+    "calendar_gaps",
 ]
 
 

@@ -19,6 +19,7 @@ REPORTS = [
     "arrivals_by_port_month",
     "birth_decade_arrivals",
     "calendar_gaps",
+    "daily_arrivals",
 ]
 
 

@@ -20,6 +20,7 @@ REPORTS = [
     "birth_decade_arrivals",
     "calendar_gaps",
     "daily_arrivals",
+    "country_birth_vs_residence",
 ]
 
 

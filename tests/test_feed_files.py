@@ -22,6 +22,7 @@ REPORTS = [
     "daily_arrivals",
     "country_birth_vs_residence",
     "enriched_arrivals",
+    "flight_loads",
 ]
 
 

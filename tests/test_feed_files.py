@@ -23,6 +23,7 @@ REPORTS = [
     "country_birth_vs_residence",
     "enriched_arrivals",
     "flight_loads",
+    "iso_week_arrivals",
 ]
 
 

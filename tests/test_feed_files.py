@@ -24,6 +24,7 @@ REPORTS = [
     "enriched_arrivals",
     "flight_loads",
     "iso_week_arrivals",
+    "gender_mix_by_state",
 ]
 
 

@@ -25,6 +25,7 @@ REPORTS = [
     "flight_loads",
     "iso_week_arrivals",
     "gender_mix_by_state",
+    "filing_lag_profile",
 ]
 
 

@@ -26,6 +26,7 @@ REPORTS = [
     "iso_week_arrivals",
     "gender_mix_by_state",
     "filing_lag_profile",
+    "join_airports",
 ]
 
 

@@ -27,6 +27,7 @@ REPORTS = [
     "gender_mix_by_state",
     "filing_lag_profile",
     "join_airports",
+    "join_calendar",
 ]
 
 

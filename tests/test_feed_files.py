@@ -28,6 +28,7 @@ REPORTS = [
     "filing_lag_profile",
     "join_airports",
     "join_calendar",
+    "join_demographics",
 ]
 
 

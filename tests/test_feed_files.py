@@ -29,6 +29,7 @@ REPORTS = [
     "join_airports",
     "join_calendar",
     "join_demographics",
+    "join_weather",
 ]
 
 

@@ -30,6 +30,7 @@ REPORTS = [
     "join_calendar",
     "join_demographics",
     "join_weather",
+    "join_coverage",
 ]
 
 

@@ -31,6 +31,7 @@ REPORTS = [
     "join_demographics",
     "join_weather",
     "join_coverage",
+    "monthly_growth_by_state",
 ]
 
 

@@ -32,6 +32,7 @@ REPORTS = [
     "join_weather",
     "join_coverage",
     "monthly_growth_by_state",
+    "overstays_by_residence_country",
 ]
 
 

@@ -84,20 +84,27 @@ def start_warehouse_stream(
     return _trigger(writer, available_now, interval).start()
 
 
-def append_new_records(raw: DataFrame, fact_path: str) -> None:
-    """Append the raw arrivals whose ids the stored fact lacks, one row per id.
+def new_records(raw: DataFrame, fact_path: str) -> DataFrame:
+    """The raw arrivals whose ids the stored fact lacks, as rows of the fact, one per id.
 
     Only the ids of the stored fact are read, and only those that the batch holds are joined:
-    the ids of a small batch are broadcast, so stored ids are not shuffled. Stored files stay
-    as they are.
+    the ids of a small batch are broadcast, so stored ids are not shuffled. All other joins
+    are merge joins: Parquet packs ids so well that Spark would take millions of them for a
+    small table and gather them on the driver to broadcast them.
     """
     fresh = T.build_arrivals(raw)
     stored = stored_fact(raw.sparkSession, fact_path)
     if stored is not None:
-        ids = broadcast_if_small(raw.select(to_int("cicid").alias("batch_id")).distinct())
+        ids = broadcast_if_small(raw.select(to_int("cicid").alias("batch_id")).distinct().hint("merge"))
         known = stored.select(F.col("record_id").alias("known_id"))
         known = known.join(ids, F.col("known_id").eqNullSafe(F.col("batch_id")), "left_semi")
-        fresh = fresh.join(known, F.col("record_id").eqNullSafe(F.col("known_id")), "left_anti")
+        fresh = fresh.join(known.hint("merge"), F.col("record_id").eqNullSafe(F.col("known_id")), "left_anti")
+    return fresh
+
+
+def append_new_records(raw: DataFrame, fact_path: str) -> None:
+    """Append the raw arrivals whose ids the stored fact lacks; stored files stay as they are."""
+    fresh = new_records(raw, fact_path)
     fresh.hint("rebalance", *T.FACT_PARTITIONS).write.mode("append").partitionBy(*T.FACT_PARTITIONS).parquet(fact_path)
 
 

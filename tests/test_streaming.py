@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+from starmart.operators.joins import broadcast_if_small
 from starmart.plans import merge, warehouse
 from starmart.streaming import arrivals as S
 from tests.test_versions import _base, _raw_rows
@@ -77,3 +78,12 @@ def test_loads_streams_and_merges_share_one_fact(spark, workdir):
     expected = {int(r["cicid"]): int(r["i94mon"]) for r in loaded} | {65: 6, 66: 6, 67: 6, 71: 7, 70: 8, 80: 8, 81: 8}
     assert len(rows) == len(stored)
     assert stored == expected
+
+
+def test_many_ids_are_not_gathered_on_the_driver(spark, workdir, monkeypatch):
+    fact = warehouse.table_path(workdir, warehouse.IMMIGRATION)
+    S.append_new_records(_raw_rows(spark, [_base(cicid=float(i)) for i in range(20)]), fact)
+    monkeypatch.setattr(S, "broadcast_if_small", lambda ids: broadcast_if_small(ids, 5))
+    fresh = S.new_records(_raw_rows(spark, [_base(cicid=float(i)) for i in range(10, 30)]), fact)
+    assert sorted(r["record_id"] for r in fresh.collect()) == list(range(20, 30))
+    assert "Broadcast" not in fresh._jdf.queryExecution().toString()

@@ -85,7 +85,7 @@ def conform_states(spark: SparkSession, feeds: Mapping[str, DataFrame], root: st
     }
     for spec, (feed, column) in STATE_COLUMNS.items():
         rows = with_matched_code(build[spec].select(*spec.columns), column, matches.where(F.col("table_name") == feed))
-        rows.hint("rebalance", *spec.partitions).write.partitionBy(*spec.partitions).parquet(W.table_path(root, spec))
+        W.write_partitioned(rows, W.table_path(root, spec), spec.partitions, "all", spec.many_small_partitions)
     return matches
 
 

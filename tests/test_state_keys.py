@@ -51,3 +51,9 @@ def test_stored_tables_keep_their_rows_and_gain_codes(spark, data_root, workdir)
         expected = Counter((r[0], matches.get((feed, r[0]))) for r in build[spec].select(column).collect())
         got = Counter(map(tuple, K.read_conformed(spark, workdir, spec).select(column, K.MATCHED_CODE).collect()))
         assert got == expected and any(code for _, code in got)
+
+
+def test_airports_are_written_by_several_tasks(spark, sf_small, workdir):
+    K.conform_states(spark, read_feeds(spark, sf_small), workdir)
+    files = K.read_conformed(spark, workdir, W.AIRPORT_TABLE).inputFiles()
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1  # the number of the task

@@ -96,6 +96,27 @@ def test_merge_empties_a_superseded_month(spark, workdir):
     assert [(r["record_id"], r["arrival_month"]) for r in rows] == [(1, 5)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_merge_compares_only_records_with_two_versions(spark, workdir, monkeypatch, broadcast_rows):
+    from tests.test_versions import _base, _raw_rows
+
+    monkeypatch.setattr(merge, "DEFAULT_BROADCAST_ROWS", broadcast_rows)
+    path = os.path.join(workdir, "fact")
+
+    def add(**rows: float) -> set[str]:
+        """Merge made-up arrivals, given as id and file month; the fact's files afterwards."""
+        merge.merge_arrivals(spark, _raw_rows(spark, [_base(cicid=float(k[1:]), i94mon=m) for k, m in rows.items()]), path)
+        return {os.path.join(d, n) for d, _, names in os.walk(path) for n in names if n.endswith(".parquet")}
+
+    first = add(r1=4.0, r2=4.0, r3=5.0)
+    second = add(r4=4.0, r5=6.0)
+    assert first < second  # new records are added beside the stored ones
+    third = add(r1=6.0, r3=4.0, r6=6.0)
+    assert not second & third  # all three months are written anew
+    rows = W.read_table(spark, path, W.IMMIGRATION).collect()
+    assert sorted((r["record_id"], r["arrival_month"]) for r in rows) == [(1, 6), (2, 4), (3, 5), (4, 4), (5, 6), (6, 6)]
+
+
 def test_warehouse_report(spark, sf_small, workdir):
     from starmart.sources.feeds import read_feeds
 

@@ -47,7 +47,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of each run, one run after the other."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
@@ -201,13 +201,13 @@ class Bpe:
         self.known_length = np.concatenate([self.known_length, counts])[order]
         self.known_ids = np.concatenate([self.known_ids, ids])
 
-    def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of texts without special tokens."""
+    def _encode_plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts without special tokens, one text after the other, and where each text ends."""
         sizes = np.array([len(t) for t in texts], np.int64)
         ends = np.cumsum(sizes)
         joined = "".join(texts)
         if not joined:
-            return [np.empty(0, np.int32)] * len(texts)
+            return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
         chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         first = np.zeros(len(chars), bool)
         first[(ends - sizes)[sizes > 0]] = True
@@ -229,13 +229,17 @@ class Bpe:
             at = np.searchsorted(self.known, distinct)
         at = at[which]
         counts = self.known_length[at]
-        ids = self.known_ids[_spread(self.known_start[at], counts)]
+        ids = self.known_ids[spread(self.known_start[at], counts)]
         total = np.append(0, np.cumsum(counts))
-        cuts = total[np.searchsorted(starts, ends)]
-        return np.split(ids, cuts[:-1])
+        return ids, total[np.searchsorted(starts, ends)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the library gives them without added special tokens."""
+        ids, ends = self.encode_joined(texts)
+        return np.split(ids, ends[:-1]) if texts else []
+
+    def encode_joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that ``encode`` gives, one text after the other, and where each text ends."""
         marks = [t for t in self.special if any(t in text for text in texts)]
         if not marks:
             return self._encode_plain(texts)
@@ -244,13 +248,14 @@ class Bpe:
             pieces: list[str | int] = [text]
             for mark in sorted(marks, key=len, reverse=True):
                 pieces = [x for p in pieces for x in (_around(p, mark, self.special[mark]) if isinstance(p, str) else [p])]
-            plain = iter(self._encode_plain([p for p in pieces if isinstance(p, str)]))
+            ids, ends = self._encode_plain([p for p in pieces if isinstance(p, str)])
+            plain = iter(np.split(ids, ends[:-1]))
             found.append(np.concatenate([next(plain) if isinstance(p, str) else np.array([p], np.int32) for p in pieces]))
-        return found
+        return np.concatenate(found), np.cumsum([len(f) for f in found])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, special tokens included; broken characters become U+FFFD."""
-        places = _spread(self.token_start[ids], self.token_length[ids])
+        places = spread(self.token_start[ids], self.token_length[ids])
         return self.token_bytes[places].tobytes().decode("utf-8", "replace")
 
 

@@ -6,9 +6,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from starmart.llm import attention, language_model
+from starmart.llm.bpe import load
 from starmart.llm.queries import byte_bpe_file, language_model_scores
 from tests.llm.texts import documents
 
@@ -62,6 +64,43 @@ def test_gradient_matches_differences():
             assert math.isclose((sides[0] - sides[1]) / 2e-4, slope[at], rel_tol=1e-3)
 
 
+def test_fast_chances_match_those_of_all_classes():
+    rng, classes = np.random.default_rng(3), 12
+    weights = attention.initial(np.full(classes, 1 / classes))
+    weights["output"] = rng.normal(size=weights["output"].shape).astype(np.float32)
+    texts = [rng.integers(0, classes, n).astype(np.int16) for n in (1, 5, 40)]
+    row, begins = attention.windows(texts, classes, 3, attention.STEP)
+    known, wanted = next(attention.batches(row, begins, attention.STEP))
+    chance, _ = attention.predict(weights, known, attention.STEP)
+    assert np.allclose(chance.sum(axis=1), 1, atol=1e-5)
+    right = np.concatenate(texts)
+    real = wanted.ravel() < classes
+    assert np.allclose(attention.surprise(weights, known, wanted), np.log(chance[real, right]), atol=1e-4)
+    for far in (-300, 300):  # the same chances, whatever is added to all
+        weights["group"][-1] += np.float32(far)
+        assert np.allclose(attention.predict(weights, known, attention.STEP)[0], chance, atol=1e-4)
+        weights["group"][-1] -= np.float32(far)
+
+
+def test_attention_tells_each_common_subword_apart(spark):
+    common, size = 400, 50_000
+    rng = np.random.default_rng(5)
+    texts = [np.append(rng.permutation(common), [common + n]).astype(np.uint16) for n in range(300)]
+    tokens = spark.createDataFrame([(bytearray(t.tobytes()),) for t in texts], "ids binary")
+    subwords, share = language_model.count_subwords(tokens, size, size - 1, np.uint16)
+    assert len(set(subwords.of[:common].tolist())) == common
+    assert np.allclose(share[subwords.of[:common]], 300 / (300 * (common + 1) + 0.1 * size), rtol=1e-3)
+    assert np.allclose(subwords.within[:, :common], 0, atol=1e-6)
+
+
+def test_encoded_texts_are_whole():
+    texts = ["", None, "One  two\n three\t", " \n  é <b>x</b>  ", "One"]
+    bpe = load(byte_bpe_file())
+    found = language_model.encode(bpe, pa.array(texts), 7, np.uint16).to_pylist()
+    ids = [np.frombuffer(f, np.uint16).astype(np.int64) for f in found]
+    assert [bpe.decode(i[:-1]) for i in ids] == [" " + (t or "") for t in texts] and {i[-1] for i in ids} == {7}
+
+
 def test_unseen_texts_in_order_are_likelier_than_mixed_ones(spark):
     rng = random.Random(4)
     # Made-up sentences, each word of which tells the next.

@@ -11,24 +11,40 @@ from pyspark.sql import functions as F
 from starmart.llm.storage import discard, store
 
 
+#: Ids that one union-find holds, which bounds a task's memory.
+HELD = 500_000
+
+
 def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find over one batch of links: each id once, with the smallest id it is joined to."""
-    for batch in batches:
-        root: dict[int, int] = {}
+    """Union-find over about ``HELD`` ids at once: each id with the smallest id it is joined to."""
+    root: dict[int, int] = {}
 
-        def find(x: int) -> int:
-            top = x
-            while root.setdefault(top, top) != top:
-                top = root[top]
-            while root[x] != top:
-                root[x], x = top, root[x]
-            return top
+    def find(x: int) -> int:
+        top = x
+        while root.setdefault(top, top) != top:
+            top = root[top]
+        while root[x] != top:
+            root[x], x = top, root[x]
+        return top
+
+    def stars() -> pd.DataFrame:
+        pairs = [(x, find(x)) for x in root]
+        return pd.DataFrame([p for p in pairs if p[0] != p[1]], columns=["a", "b"], dtype="int64")
 
+    for batch in batches:
         for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
             a, b = find(a), find(b)
             root[max(a, b)] = min(a, b)
-        pairs = [(x, find(x)) for x in root]
-        yield pd.DataFrame([p for p in pairs if p[0] != p[1]], columns=["a", "b"], dtype="int64")
+        if len(root) >= HELD:
+            yield stars()
+            root.clear()
+    yield stars()
+
+
+def _settled(stars: DataFrame) -> bool:
+    """Whether each id has one smaller id, which has none itself."""
+    ends = stars.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(stars.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up = 1 and down = 1").isEmpty()
 
 
 def _with_least(links: DataFrame) -> DataFrame:
@@ -40,16 +56,15 @@ def components(links: DataFrame) -> DataFrame:
     """One row (id, component) per linked id; ``component`` is the smallest id reachable.
 
     ``links`` has columns a and b, ids in any order. Union-find joins the links that lie in
-    one batch; what it leaves is turned into stars over all partitions: alternately each id
-    passes its smallest neighbour on to its larger and to its smaller neighbours, until
-    nothing changes. Every step is a minimum by key and a join that Spark can split at a hub.
+    one task, which is all of them if they are few. What it leaves is turned into stars over all
+    partitions: alternately each id passes its smallest neighbour on to its larger and to its
+    smaller neighbours, until each id has one neighbour that is smaller. Every step is a minimum
+    by key and a join that Spark can split at a hub.
     """
-    stars, path = store(links.select("a", "b").where("a <> b").mapInPandas(_forest, "a long, b long").distinct(), "links")
-    before = None
-    while True:
-        state = stars.agg(F.count(F.lit(1)), F.countDistinct("a"), F.sum(F.col("b").cast("decimal(38,0)"))).first()
-        if state[0] == 0 or state == before:
-            return stars.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    links = links.select("a", "b").where("a <> b")
+    tasks = 2 * links.count() // HELD + 1
+    stars, path = store(links.coalesce(tasks).mapInPandas(_forest, "a long, b long").distinct(), "links")
+    while not _settled(stars):
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
         small = _with_least(large)
@@ -58,4 +73,4 @@ def components(links: DataFrame) -> DataFrame:
         )
         old, (stars, path) = (stars, path), store(joined.distinct(), "links")
         discard(*old)
-        before = state
+    return stars.select(F.col("a").alias("id"), F.col("b").alias("component"))

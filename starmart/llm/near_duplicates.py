@@ -171,11 +171,13 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _next_turn(members: DataFrame, groups: DataFrame | None, leaving: int) -> DataFrame:
     """The members of unsettled buckets with their group (``of``), and which of them leave.
 
+    ``groups`` is None if they are as in the turn before.
+
     Buckets whose members are of one group are settled and go. About ``leaving`` members
     outside the largest group of a bucket leave it, and all of them if there are no more. They
     are chosen by a hash of their id, so the same documents leave all their buckets.
     """
-    own = F.col("doc_id")
+    own = F.col("of") if "of" in members.columns else F.col("doc_id")
     if groups is not None:
         # Stored, as the sums by bucket and the result both read it.
         members = stored(members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left"), "members")
@@ -227,13 +229,15 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = stored(compared.join(known.dropDuplicates(["s1", "doc_id"]), ["s1", "doc_id"]).drop("s1"), "members")
     texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     sets = stored(full_sets(texts), "shingles")
-    links: list[DataFrame] = []
-    groups = None
+    groups, joined = None, None
     leaving = 4
-    while not (turn := stored(_next_turn(members, groups, leaving), "buckets")).isEmpty():
-        links.append(stored(confirm(_pairs(turn, percent), sets, percent), "near-links"))
-        groups = stored(components(reduce(DataFrame.union, links)), "groups")
-        members, leaving = turn.where("not leaves"), 4 * leaving
+    while not (turn := stored(_next_turn(members, joined, leaving), "buckets")).isEmpty():
+        links = stored(confirm(_pairs(turn, percent), sets, percent), "near-links")
+        joined = None
+        if not links.isEmpty():
+            # An id's link to its group stands for all links found before.
+            groups = joined = components(links if groups is None else links.union(groups.select("id", "component")))
+        members, leaving = turn.where("not leaves"), 16 * leaving
     named = firsts.withColumn("component_id", F.col("doc_id")).drop("doc_id")
     if groups is not None:
         named = firsts.join(groups, firsts["doc_id"] == groups["id"], "left").select(

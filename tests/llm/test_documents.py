@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import lines, near_duplicates, passages, private_data, quality, shards, storage
+from starmart.llm import components, lines, near_duplicates, passages, private_data, quality, shards, storage
 from tests.llm.texts import documents, odd_texts
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -169,6 +169,19 @@ def test_near_duplicates_match_all_pairs(spark):
     }
 
 
+@pytest.mark.parametrize("held, most_tables", [(500_000, 1), (50, 20)])
+def test_few_links_are_joined_in_one_step(spark, monkeypatch, held, most_tables):
+    stored_tables = []
+    monkeypatch.setattr(components, "HELD", held)
+    monkeypatch.setattr(components, "store", lambda df, name: stored_tables.append(name) or storage.store(df, name))
+    # Three chains whose links lie mixed in many tasks, a hub, a link to itself and one without an end.
+    links = [(n, n + 3) for n in range(300)] + [(1000, 1000 + n) for n in range(100)] + [(2000, 2000), (2001, None)]
+    table = spark.createDataFrame(links, "a long, b long").repartition(7)
+    found = {r["id"]: r["component"] for r in components.components(table).collect()}
+    assert found == {n: n % 3 for n in range(3, 303)} | {1000 + n: 1000 for n in range(1, 100)}
+    assert len(stored_tables) <= most_tables
+
+
 def test_signature_agreement_estimates_similarity():
     import numpy as np
 
